@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 EPS = 1e-7
 
 
-def accuracy(df: DataFrame, label: str, pred: str, by: list[str] | None = None) -> DataFrame:
+def _grouped(df: DataFrame, by: list[str], total: bool):
+    """Group by ``by``; with ``total`` also a grand-total row with null keys."""
+    return df.rollup(*by) if total and by else df.groupBy(*by)
+
+
+def accuracy(df: DataFrame, label: str, pred: str, by: list[str] | None = None,
+             total: bool = False) -> DataFrame:
     by = by or []
-    return df.groupBy(*by).agg(
+    return _grouped(df, by, total).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col(label) == F.col(pred)).cast("double")).alias("accuracy"))
 
@@ -102,9 +108,10 @@ def log_loss_terms(label: Column, prob: Column, eps: float = EPS) -> Column:
     return -(label * F.log(p) + (1 - label) * F.log(1 - p))
 
 
-def log_loss(df: DataFrame, label: str, prob: str, by: list[str] | None = None) -> DataFrame:
+def log_loss(df: DataFrame, label: str, prob: str, by: list[str] | None = None,
+             total: bool = False) -> DataFrame:
     by = by or []
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+    return _grouped(df, by, total).agg(F.count(F.lit(1)).alias("n"),
                                F.avg(log_loss_terms(F.col(label), F.col(prob))).alias("log_loss"))
 
 
