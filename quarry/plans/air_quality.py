@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.models import linear
 from quarry.operators.timeseries import fill_gaps, hourly_grid, lag_windows, split_by_time
 from quarry.session import new_output_dir
+from quarry.streaming import sheets as streaming_sheets
 from quarry.sources.sheets import ingest_sheets, long_readings, read_long_table, read_sheets
 from quarry.sources.tables import table_path
 
@@ -32,7 +33,12 @@ def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def pm25_series(sheet_rows: DataFrame) -> DataFrame:
     """PM2.5 on a full hourly grid per station: value when the cell parsed
     as ok, else null; status 'absent' for hours without a sheet row."""
-    readings = long_readings(sheet_rows, measures=[PM25]).select("station", "ts", "value", "status")
+    return series_from_readings(long_readings(sheet_rows, measures=[PM25]))
+
+
+def series_from_readings(readings: DataFrame) -> DataFrame:
+    """The hourly PM2.5 grid from long-table readings of PM2.5."""
+    readings = readings.select("station", "ts", "value", "status")
     grid = hourly_grid(readings, SERIES, "ts")
     return grid.select("station", "ts",
                        F.when(F.col("status") == "ok", F.col("value")).alias("value"),
@@ -40,7 +46,11 @@ def pm25_series(sheet_rows: DataFrame) -> DataFrame:
 
 
 def pm25_repaired(sheet_rows: DataFrame, method: str = "halving") -> DataFrame:
-    series = split_by_time(pm25_series(sheet_rows), "ts")
+    return repaired_from_series(pm25_series(sheet_rows), method)
+
+
+def repaired_from_series(series: DataFrame, method: str = "halving") -> DataFrame:
+    series = split_by_time(series, "ts")
     repaired = fill_gaps(series.select("station", "split", "ts", "value"), SPLIT_SERIES, "ts",
                          "value", method)
     return repaired.select("station", "split", "ts", "value", "repaired")
@@ -50,6 +60,13 @@ def pm25_windows(sheet_rows: DataFrame) -> DataFrame:
     return lag_windows(pm25_repaired(sheet_rows), SPLIT_SERIES, "ts", "value")
 
 
+def mean_forecast_errors_from_readings(readings: DataFrame) -> DataFrame:
+    """Six-hour-mean forecast errors per (station, split) from long-table
+    PM2.5 readings."""
+    windows = lag_windows(repaired_from_series(series_from_readings(readings)), SPLIT_SERIES, "ts", "value")
+    return forecast_errors(mean_forecast(windows), SPLIT_SERIES)
+
+
 def forecast_errors(scored: DataFrame, keys: list[str]) -> DataFrame:
     e = F.col("y") - F.col("pred")
     return scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
@@ -80,6 +97,47 @@ def sheet_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_long_table(spark, result.table_path)
 
 
+def median_export_time(sheet_rows: DataFrame):
+    secs = sheet_rows.agg(F.percentile(F.unix_micros("exported_at"), F.lit(0.5)).alias("m")).first()["m"]
+    return sheet_rows.sparkSession.range(1).select(F.timestamp_micros(F.lit(int(secs))).alias("t")).first()["t"]
+
+
+def sheet_upsert_job(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Build the stored table from rows exported before ``cutoff`` (default:
+    the median export time), then merge the rest in place as one batch,
+    twice, to show that a replay changes nothing. Counts of inserted and
+    replaced keys are written beside the table."""
+    rows = sheets(spark, data_dir)
+    cutoff = cutoff if cutoff is not None else median_export_time(rows)
+    out = new_output_dir(spark, "sheet_upsert")
+    table = f"{out}/readings"
+    streaming_sheets.write_table(long_readings(rows.where(F.col("exported_at") < F.lit(cutoff))), table)
+    batch = rows.where(F.col("exported_at") >= F.lit(cutoff))
+    counts = [streaming_sheets.upsert(spark, batch, table, f"{out}/staging", f"cutoff-{run}")
+              for run in ("first", "replay")]
+    spark.createDataFrame([(run, c.inserted, c.replaced, c.unchanged) for run, c in zip(("first", "replay"), counts)],
+                          "run string, inserted bigint, replaced bigint, unchanged bigint") \
+        .write.mode("overwrite").parquet(f"{out}/counts")
+    return streaming_sheets.read_table(spark, table)
+
+
+def refresh_station_errors(spark: SparkSession, table_path: str, errors_path: str,
+                           stations: DataFrame) -> None:
+    """Recompute the six-hour-mean forecast errors of the given stations
+    from the stored readings and replace their partitions of the error
+    table. A station's series is bounded by its time range, and untouched
+    stations are not read."""
+    readings = (spark.read.parquet(table_path).where(F.col("measure") == PM25)
+                .join(F.broadcast(stations.select("station").distinct()), on="station", how="left_semi"))
+    errors = mean_forecast_errors_from_readings(readings)
+    (errors.repartition("station").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("station").parquet(errors_path))
+
+
+def read_errors(spark: SparkSession, errors_path: str) -> DataFrame:
+    return spark.read.parquet(errors_path).select("station", "split", "n", "mse", "mae")
+
+
 def pm25_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm25_series(sheets(spark, data_dir))
 

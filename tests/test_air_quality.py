@@ -100,3 +100,13 @@ def test_least_squares_matches_numpy(spark, data_root):
     assert [got.b] + [got[c] for c in linear.WS] == pytest.approx(list(theta), rel=1e-6, abs=1e-8)
     mse = float(np.mean((train["y"].to_numpy() - a @ theta) ** 2))
     assert got.train_mse == pytest.approx(mse, rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upsert_equals_full_ingest(spark, data_root, scale):
+    from tests.oracle import normalise
+
+    data_dir = f"{data_root}/{scale}"
+    merged = normalise([tuple(r) for r in aq.sheet_upsert_job(spark, data_dir).collect()])
+    full = normalise([tuple(r) for r in aq.sheet_ingest_job(spark, data_dir).collect()])
+    assert merged == full
