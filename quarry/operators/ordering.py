@@ -81,3 +81,19 @@ def shuffle_positions(df: DataFrame, key: str, seed: int, by: list[str] | None =
     Depends only on the seed and the key, not on partitioning."""
     return row_index(df.withColumn("_h", seeded_key(seed, key)), ["_h", key], by=by,
                      name=name).drop("_h")
+
+
+def rows_at(df: DataFrame, order_by: list[str], positions: list[int] | None = None,
+            start: int | None = None, stop: int | None = None) -> DataFrame:
+    """Rows by 0-based position in ``order_by`` order: a list of positions,
+    or the half-open range [start, stop)."""
+    numbered = row_index(df, order_by, name="_pos")
+    if positions is not None:
+        cond = F.col("_pos").isin(positions)
+    else:
+        cond = F.lit(True)
+        if start is not None:
+            cond = cond & (F.col("_pos") >= start)
+        if stop is not None:
+            cond = cond & (F.col("_pos") < stop)
+    return numbered.where(cond).drop("_pos")
