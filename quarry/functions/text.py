@@ -49,9 +49,11 @@ def tokenize(col: Column) -> Column:
 
 
 def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Drop every token in ``words``, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    """Drop every token in ``words``, keeping order and repeats. The list
+    becomes an IN predicate, which Spark turns into a hash-set lookup."""
+    if not words:
+        return tokens
+    return F.filter(tokens, lambda t: ~t.isin(list(words)))
 
 
 def drop_short_tokens(tokens: Column, min_len: int = 4) -> Column:

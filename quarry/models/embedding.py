@@ -43,7 +43,8 @@ def word_vectors(train: DataFrame, tokens: str, label: str, dim: int = 32, seed:
     n_tot = (totals["n"] or 0) + totals["v"]
     ratio = F.log((F.col("pos") + 1.0) / p_tot) - F.log((F.col("neg") + 1.0) / n_tot)
     supervised = counts.select("word", ratio.alias("ratio"))
-    w2v = Word2Vec(vectorSize=dim - 1, minCount=1, windowSize=5, maxIter=1, seed=seed,
+    parts = max(1, train.sparkSession.sparkContext.defaultParallelism)
+    w2v = Word2Vec(vectorSize=dim - 1, minCount=1, windowSize=5, maxIter=1, seed=seed, numPartitions=parts,
                    inputCol=tokens, outputCol="_unused").fit(train.select(tokens))
     dist = w2v.getVectors().select("word", vector_to_array("vector").alias("w2v"))
     return supervised.join(dist, on="word", how="left").select(
