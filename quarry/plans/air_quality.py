@@ -232,7 +232,7 @@ def pm25_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/errors")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _CELL_LIST = ", ".join(f"h{h:02d}" for h in range(24))
 _MEASURE_LIST = ", ".join(

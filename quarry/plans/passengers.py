@@ -246,7 +246,7 @@ def passenger_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("passenger_id", *[f"z_{c}" for c in cols])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _FILLED_CTE = """
 port_mode AS (

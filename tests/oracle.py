@@ -1,4 +1,4 @@
-"""Compare a Spark query result with reference SQL run by DuckDB over the
+"""Compare a Spark query result with expected-result SQL run by DuckDB over the
 same Parquet tables."""
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[q.__name__ for q, _ in SQL_CASES])
-def test_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_matches_expected_sql(spark, data_root, scale, query, sql):
     data_dir = f"{data_root}/{scale}"
     assert_matches(query(spark, data_dir), data_dir, sql)
 
