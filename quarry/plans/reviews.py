@@ -141,3 +141,23 @@ words AS (
 stats AS (SELECT word, count(*) AS n, min((review_id, pos)) AS first FROM words GROUP BY word)
 SELECT word, CAST(row_number() OVER (ORDER BY n DESC, first) AS INTEGER) AS id, n
 FROM stats ORDER BY n DESC, first LIMIT 3799"""
+
+SEQUENCES_SQL = f"""WITH {_SPLIT_CTE},
+tokens AS (
+  SELECT review_id, split, list_filter(regexp_split_to_array(lower(text), '[\\s!"#$%&()*+,\\-./:;<=>?@\\[\\\\\\]^_`{{|}}~]+'),
+                                       lambda t: t <> '') AS w
+  FROM halves
+),
+words AS (SELECT review_id, split, generate_subscripts(w, 1) AS pos, unnest(w) AS word FROM tokens),
+stats AS (SELECT word, count(*) AS n, min((review_id, pos)) AS first FROM words WHERE split = 'train' GROUP BY word),
+vocab AS (
+  SELECT word, CAST(row_number() OVER (ORDER BY n DESC, first) AS INTEGER) AS id
+  FROM stats ORDER BY n DESC, first LIMIT 3799
+),
+ids AS (
+  SELECT review_id, list(id ORDER BY pos) AS ids FROM words JOIN vocab USING (word) GROUP BY review_id
+)
+SELECT c.review_id,
+  list_reverse(list_resize(list_reverse(coalesce(ids, []::INTEGER[])), 380, 0)) AS seq,
+  CAST(len(coalesce(ids, []::INTEGER[])) AS INTEGER) AS n_ids
+FROM cleaned c LEFT JOIN ids USING (review_id)"""

@@ -12,6 +12,7 @@ from tests.oracle import assert_matches
 SQL_CASES = [
     (rv.review_clean, rv.CLEAN_SQL),
     (rv.review_word_index, rv.WORD_INDEX_SQL),
+    (rv.review_sequences, rv.SEQUENCES_SQL),
 ]
 
 
