@@ -364,3 +364,54 @@ losses AS (
   GROUP BY station, i, j, b
 )
 SELECT *, row_number() OVER (PARTITION BY station ORDER BY loss, i, j) = 1 AS best FROM losses"""
+
+
+def _descent_sql(minibatch: bool = False) -> str:
+    """Recursive SQL of gradient descent on per-station sums: full batch,
+    or rotating 200-window batches with the loss over all windows."""
+    p = range(6)
+    sums = ", ".join(["count(*) AS n", "sum(y) AS sy", "sum(y * y) AS syy"]
+                     + [f"sum(x{i}) AS sx{i}" for i in p] + [f"sum(x{i} * y) AS sxy{i}" for i in p]
+                     + [f"sum(x{i} * x{j}) AS s{i}{j}" for i in p for j in p])
+    wsx = " + ".join(f"w{i} * sx{i}" for i in p)
+    gb = f"-2 * (g.sy - g.n * d.b - ({' + '.join(f'd.w{i} * g.sx{i}' for i in p)}))"
+    gw = {i: f"-2 * (g.sxy{i} - d.b * g.sx{i} - (" + " + ".join(f"d.w{k} * g.s{i}{k}" for k in p) + "))" for i in p}
+    quad = " + ".join(f"w{i} * w{k} * s{i}{k}" for i in p for k in p)
+    wsxy = " + ".join(f"w{i} * sxy{i}" for i in p)
+    loss = f"(syy - 2 * d.b * sy + n * d.b * d.b - 2 * ({wsxy}) + 2 * d.b * ({wsx}) + {quad}) / n"
+    start_b = linear.MINIBATCH_START_B if minibatch else linear.BATCH_START_B
+    start_ws = linear.MINIBATCH_START_W if minibatch else linear.BATCH_START_W
+    start_w = ", ".join(f"CAST({v!r} AS DOUBLE) AS w{i}" for i, v in enumerate(start_ws))
+    steps = ", ".join([f"d.b - 1e-9 * ({gb})"] + [f"d.w{i} - 1e-10 * ({gw[i]})" for i in p])
+    if minibatch:
+        batches = f"""numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY station ORDER BY ts) - 1) // 200 AS batch
+  FROM windows WHERE split = 'train'
+),
+mb AS (SELECT station, batch, {sums} FROM numbered GROUP BY station, batch),
+nb AS (SELECT station, count(*) AS batches FROM mb GROUP BY station),"""
+        step_join = ("JOIN nb ON d.station = nb.station "
+                     "JOIN mb g ON g.station = d.station AND g.batch = d.step % nb.batches")
+        best = ""
+    else:
+        batches = ""
+        step_join = "JOIN m g ON g.station = d.station"
+        best = (",\n  step > 0 AND row_number() OVER (PARTITION BY station ORDER BY "
+                "CASE WHEN step = 0 THEN 1 ELSE 0 END, loss, step) = 1 AS best")
+    return f"""WITH RECURSIVE {WINDOWS_CTE_SQL},
+m AS (SELECT station, {sums} FROM windows WHERE split = 'train' GROUP BY station),
+{batches}
+d AS (
+  SELECT station, 0 AS step, CAST({start_b!r} AS DOUBLE) AS b, {start_w} FROM m
+  UNION ALL
+  SELECT d.station, d.step + 1, {steps}
+  FROM d {step_join}
+  WHERE d.step < {linear.STEPS}
+),
+scored AS (SELECT d.*, {loss} AS loss FROM d JOIN m ON d.station = m.station)
+SELECT station, CAST(step AS INTEGER) AS step, b, w0, w1, w2, w3, w4, w5, loss{best}
+FROM scored"""
+
+
+BATCH_DESCENT_SQL = _descent_sql()
+MINIBATCH_DESCENT_SQL = _descent_sql(minibatch=True)

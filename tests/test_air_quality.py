@@ -23,6 +23,8 @@ SQL_CASES = [
     (aq.pm25_mean_forecast_error, aq.MEAN_FORECAST_ERROR_SQL),
     (aq.pm25_loss_surface, aq.LOSS_SURFACE_SQL),
     (aq.sheet_ingest_job, aq.SHEET_READINGS_SQL),
+    (aq.pm25_batch_descent, aq.BATCH_DESCENT_SQL),
+    (aq.pm25_minibatch_descent, aq.MINIBATCH_DESCENT_SQL),
 ]
 
 
