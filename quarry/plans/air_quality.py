@@ -415,3 +415,32 @@ FROM scored"""
 
 BATCH_DESCENT_SQL = _descent_sql()
 MINIBATCH_DESCENT_SQL = _descent_sql(minibatch=True)
+
+
+def _online_sql() -> str:
+    p = range(6)
+    r = "(t.y - d.b - (" + " + ".join(f"d.w{i} * t.x{i}" for i in p) + "))"
+    steps = ", ".join([f"d.b - 1e-9 * (-2 * {r})"] + [f"d.w{i} - 1e-10 * (-2 * {r} * t.x{i})" for i in p])
+    start_w = ", ".join(f"CAST({v!r} AS DOUBLE) AS w{i}" for i, v in enumerate(linear.MINIBATCH_START_W))
+    resid = "(w.y - f.b - (" + " + ".join(f"f.w{i} * w.x{i}" for i in p) + "))"
+    return f"""WITH RECURSIVE {WINDOWS_CTE_SQL},
+tw AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY ts) AS idx FROM windows WHERE split = 'train'),
+d AS (
+  SELECT station, 0 AS idx, CAST({linear.MINIBATCH_START_B!r} AS DOUBLE) AS b, {start_w}
+  FROM (SELECT DISTINCT station FROM tw)
+  UNION ALL
+  SELECT d.station, d.idx + 1, {steps}
+  FROM d JOIN tw t ON t.station = d.station AND t.idx = d.idx + 1
+),
+final AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY station ORDER BY idx DESC) = 1),
+errs AS (
+  SELECT f.station,
+    avg(CASE WHEN w.split = 'train' THEN {resid} * {resid} END) AS train_mse,
+    avg(CASE WHEN w.split = 'test' THEN {resid} * {resid} END) AS test_mse
+  FROM final f JOIN windows w ON w.station = f.station GROUP BY f.station
+)
+SELECT station, CAST(idx AS BIGINT) AS n, b, w0, w1, w2, w3, w4, w5, train_mse, test_mse
+FROM final JOIN errs USING (station)"""
+
+
+ONLINE_DESCENT_SQL = _online_sql()

@@ -25,6 +25,7 @@ SQL_CASES = [
     (aq.sheet_ingest_job, aq.SHEET_READINGS_SQL),
     (aq.pm25_batch_descent, aq.BATCH_DESCENT_SQL),
     (aq.pm25_minibatch_descent, aq.MINIBATCH_DESCENT_SQL),
+    (aq.pm25_online_descent, aq.ONLINE_DESCENT_SQL),
 ]
 
 
