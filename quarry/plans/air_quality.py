@@ -398,7 +398,13 @@ nb AS (SELECT station, count(*) AS batches FROM mb GROUP BY station),"""
         step_join = "JOIN m g ON g.station = d.station"
         best = (",\n  step > 0 AND row_number() OVER (PARTITION BY station ORDER BY "
                 "CASE WHEN step = 0 THEN 1 ELSE 0 END, loss, step) = 1 AS best")
-    return f"""WITH RECURSIVE {WINDOWS_CTE_SQL},
+    return f"""WITH RECURSIVE {_descent_ctes(sums, batches, start_b, start_w, steps, step_join, loss)}
+SELECT station, CAST(step AS INTEGER) AS step, b, w0, w1, w2, w3, w4, w5, loss{best}
+FROM scored"""
+
+
+def _descent_ctes(sums, batches, start_b, start_w, steps, step_join, loss) -> str:
+    return f"""{WINDOWS_CTE_SQL},
 m AS (SELECT station, {sums} FROM windows WHERE split = 'train' GROUP BY station),
 {batches}
 d AS (
@@ -408,9 +414,7 @@ d AS (
   FROM d {step_join}
   WHERE d.step < {linear.STEPS}
 ),
-scored AS (SELECT d.*, {loss} AS loss FROM d JOIN m ON d.station = m.station)
-SELECT station, CAST(step AS INTEGER) AS step, b, w0, w1, w2, w3, w4, w5, loss{best}
-FROM scored"""
+scored AS (SELECT d.*, {loss} AS loss FROM d JOIN m ON d.station = m.station)"""
 
 
 BATCH_DESCENT_SQL = _descent_sql()
@@ -444,3 +448,20 @@ FROM final JOIN errs USING (station)"""
 
 
 ONLINE_DESCENT_SQL = _online_sql()
+
+
+def _forecast_job_sql() -> str:
+    head = BATCH_DESCENT_SQL[:BATCH_DESCENT_SQL.rindex("SELECT station, CAST(step")]
+    pred = "b.b + " + " + ".join(f"b.w{i} * w.x{i}" for i in range(6))
+    return f"""{head.rstrip()},
+best AS (
+  SELECT * FROM scored WHERE step > 0
+  QUALIFY row_number() OVER (PARTITION BY station ORDER BY loss, step) = 1
+)
+SELECT w.station, w.split, count(*) AS n, avg(power(w.y - ({pred}), 2)) AS mse,
+       avg(abs(w.y - ({pred}))) AS mae
+FROM windows w JOIN best b ON w.station = b.station
+GROUP BY w.station, w.split"""
+
+
+FORECAST_JOB_SQL = _forecast_job_sql()
