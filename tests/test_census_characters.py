@@ -99,3 +99,13 @@ def test_income_cv_beats_majority(spark, data_root):
     mean = sum(r.accuracy for r in folds) / 10
     rate = census.census(spark, data_dir).agg(F.avg((F.col("income") == " >50K").cast("double"))).first()[0]
     assert mean >= max(rate, 1 - rate) + 0.03
+
+
+def test_death_job_beats_test_majority(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    cells = {(r.actual, r.predicted): r.n for r in characters.character_death_job(spark, data_dir).collect()}
+    assert set(cells) == {(0, 0), (0, 1), (1, 0), (1, 1)}
+    total = sum(cells.values())
+    acc = (cells[(0, 0)] + cells[(1, 1)]) / total
+    died = (cells[(1, 0)] + cells[(1, 1)]) / total
+    assert acc >= max(died, 1 - died) + 0.03, (acc, died)
