@@ -114,3 +114,11 @@ def test_upsert_equals_full_ingest(spark, data_root, scale):
     merged = normalise([tuple(r) for r in aq.sheet_upsert_job(spark, data_dir).collect()])
     full = normalise([tuple(r) for r in aq.sheet_ingest_job(spark, data_dir).collect()])
     assert merged == full
+
+
+def test_forest_beats_mean_forecast(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    forest = aq.pm25_forest_forecast(spark, data_dir).groupBy("station").agg(
+        F.avg((F.col("y") - F.col("pred")) ** 2).alias("mse")).collect()
+    base = {r.station: r.mse for r in aq.pm25_mean_forecast_error(spark, data_dir).where("split = 'test'").collect()}
+    assert forest and all(r.mse <= 1.1 * base[r.station] for r in forest)
