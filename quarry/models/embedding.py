@@ -65,7 +65,7 @@ def document_vectors(df: DataFrame, id_col: str, tokens: str, vectors: DataFrame
 def fit(train: DataFrame, id_col: str, tokens: str, label: str, dim: int = 32, seed: int = 1) -> BagOfVectorsModel:
     vecs = word_vectors(train, tokens, label, dim, seed).cache()
     docs = document_vectors(train, id_col, tokens, vecs, dim)
-    lr = LogisticRegression(featuresCol="docvec", labelCol="_y", maxIter=200, regParam=1e-4)
+    lr = LogisticRegression(featuresCol="docvec", labelCol="_y", maxIter=100, regParam=1e-4)
     model = lr.fit(docs.withColumn("_y", F.col(label).cast("double")))
     return BagOfVectorsModel(vecs, model, dim)
 

@@ -35,9 +35,15 @@ def clean(df: DataFrame) -> DataFrame:
 
 def balanced(df: DataFrame, seed: int = SHUFFLE_SEED) -> DataFrame:
     """Per class, the first half by review id trains and the rest tests;
-    ``position`` is a seeded permutation within each split."""
-    halves = split.balanced_split(clean(df), "review_id", "label")
-    return shuffle_positions(halves, "review_id", seed, by=["split"])
+    ``position`` is a seeded permutation within each split. Both numberings
+    run on the narrow (review_id, label) projection; the text joins back
+    once at the end."""
+    cleaned = clean(df)
+    keys = cleaned.select("review_id", "label")
+    halves = split.balanced_split(keys, "review_id", "label")
+    numbered = shuffle_positions(halves, "review_id", seed, by=["split"])
+    return numbered.join(cleaned.select("review_id", "text"), on="review_id").select(
+        "review_id", "text", "label", "split", "position")
 
 
 def vocabulary(split_df: DataFrame) -> DataFrame:
