@@ -21,9 +21,15 @@ FLAG_PATTERN = r"[#*xA]"
 NO_RAIN_TEXT = "NR"
 
 
+def trim_space(col: Column) -> Column:
+    """Strip leading and trailing white space of any kind (Spark's trim
+    removes only the space character)."""
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def cell_status(raw: Column) -> Column:
     """Status of one cell: ok, no_rain, flagged, invalid or missing."""
-    t = F.trim(raw)
+    t = trim_space(raw)
     return (F.when(t.isNull() | (t == ""), F.lit(MISSING))
             .when(t == NO_RAIN_TEXT, F.lit(NO_RAIN))
             .when(t.rlike(NUMBER_PATTERN), F.lit(OK))
@@ -37,7 +43,7 @@ def cell_value(raw: Column) -> Column:
     The number pattern is checked before the cast, because a bare cast also
     accepts text such as ``NaN`` or ``12d``.
     """
-    t = F.trim(raw)
+    t = trim_space(raw)
     return (F.when(t == NO_RAIN_TEXT, F.lit(0.0))
             .when(t.rlike(NUMBER_PATTERN), t.cast("double")))
 

@@ -256,16 +256,16 @@ cells AS (
 ),
 readings AS (
   SELECT station, measure, ts, raw,
-    CASE WHEN trim(raw) = 'NR' THEN 0.0
-         WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(raw) AS DOUBLE)
+    CASE WHEN t = 'NR' THEN 0.0
+         WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(t AS DOUBLE)
     END AS value,
-    CASE WHEN raw IS NULL OR trim(raw) = '' THEN 'missing'
-         WHEN trim(raw) = 'NR' THEN 'no_rain'
-         WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'ok'
-         WHEN regexp_matches(trim(raw), '[#*xA]') THEN 'flagged'
+    CASE WHEN raw IS NULL OR t = '' THEN 'missing'
+         WHEN t = 'NR' THEN 'no_rain'
+         WHEN regexp_full_match(t, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN 'ok'
+         WHEN regexp_matches(t, '[#*xA]') THEN 'flagged'
          ELSE 'invalid' END AS status,
     exported_at
-  FROM cells
+  FROM (SELECT *, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS t FROM cells)
 )"""
 
 SHEET_READINGS_SQL = f"WITH {READINGS_CTE_SQL}\nSELECT * FROM readings"

@@ -70,14 +70,14 @@ def known_deck(cabin: F.Column) -> F.Column:
 
 
 def with_deck(df: DataFrame) -> DataFrame:
-    """Deck from the cabin's first letter; passengers without a cabin get a
-    deck from the class, port and fare rules, or keep 'M'."""
+    """Deck from the cabin's first letter, 'M' when unknown; an 'M' deck is
+    filled from the class, port and fare rules, or stays 'M'."""
     rule = impute.band_rule_expr({"pclass": F.col("pclass"), "embarked": F.col("embarked")},
                                  F.col("fare"), DECK_RULES)
     known = known_deck(F.col("cabin"))
-    has_cabin = F.col("cabin").isNotNull()
-    return (df.withColumn("deck", F.when(has_cabin, known).otherwise(F.coalesce(rule, F.lit("M"))))
-              .withColumn("deck_source", F.when(has_cabin, F.lit("cabin"))
+    unknown = known == "M"
+    return (df.withColumn("deck", F.when(unknown, F.coalesce(rule, F.lit("M"))).otherwise(known))
+              .withColumn("deck_source", F.when(~unknown, F.lit("cabin"))
                           .when(rule.isNotNull(), F.lit("rule")).otherwise(F.lit("none"))))
 
 
@@ -311,10 +311,10 @@ FROM passengers WHERE embarked IS NOT NULL GROUP BY ALL"""
 FILL_PORT_FARE_SQL = f"WITH {_FILLED_CTE}\nSELECT passenger_id, embarked, fare FROM filled"
 
 DECK_SQL = f"""WITH {_FILLED_CTE},
-ruled AS (SELECT *, {_DECK_RULE_SQL} AS rule FROM filled)
+ruled AS (SELECT *, {_DECK_RULE_SQL} AS rule, coalesce(substr(cabin, 1, 1), 'M') AS known FROM filled)
 SELECT passenger_id,
-  CASE WHEN cabin IS NOT NULL THEN substr(cabin, 1, 1) ELSE coalesce(rule, 'M') END AS deck,
-  CASE WHEN cabin IS NOT NULL THEN 'cabin' WHEN rule IS NOT NULL THEN 'rule' ELSE 'none' END AS source
+  CASE WHEN known <> 'M' THEN known ELSE coalesce(rule, 'M') END AS deck,
+  CASE WHEN known <> 'M' THEN 'cabin' WHEN rule IS NOT NULL THEN 'rule' ELSE 'none' END AS source
 FROM ruled"""
 
 TITLE_SQL = f"WITH {_TITLED_CTE}\nSELECT passenger_id, raw_title, title FROM titled"
@@ -405,7 +405,10 @@ GROUP BY grid.pclass, grid.survived, grid.i, grid.x, grid.n, grid.h"""
 
 ONE_HOT_SQL = f"""WITH {_FILLED_CTE},
 ruled AS (SELECT *, {_DECK_RULE_SQL} AS rule FROM filled),
-decked AS (SELECT *, CASE WHEN cabin IS NOT NULL THEN substr(cabin, 1, 1) ELSE coalesce(rule, 'M') END AS deck FROM ruled),
+decked AS (
+  SELECT *, CASE WHEN coalesce(substr(cabin, 1, 1), 'M') <> 'M' THEN substr(cabin, 1, 1) ELSE coalesce(rule, 'M') END AS deck
+  FROM ruled
+),
 rt AS (SELECT *, nullif(regexp_extract(trim(name), '([A-Za-z]+)\\.', 1), '') AS raw_title FROM decked),
 t AS (SELECT *, {_TITLE_EXPR} AS title FROM rt),
 cats AS (
