@@ -52,7 +52,8 @@ def row_index(df: DataFrame, order_by: list[str], by: list[str] | None = None,
     first = order_by[0]
     n_buckets = n_buckets or _default_buckets(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    raw = df.where(F.col(first).isNotNull()).approxQuantile(first, probs, 1.0 / (4 * n_buckets))
+    raw = (df.where(F.col(first).isNotNull()).approxQuantile(first, probs, 1.0 / (4 * n_buckets))
+           if probs else [])
     bounds = sorted(set(raw))
     bucketed = df.withColumn("_bucket", _bucket_expr(F.col(first), bounds))
     counts = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
