@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.models import linear
-from quarry.operators.timeseries import fill_gaps, hourly_grid, lag_windows, split_by_time
+from quarry.operators.timeseries import FORECAST_SPLITS, fill_gaps, hourly_grid, lag_windows, split_by_time
 from quarry.session import new_output_dir
 from quarry.streaming import sheets as streaming_sheets
 from quarry.sources.sheets import ingest_sheets, long_readings, read_long_table, read_sheets
@@ -56,8 +56,19 @@ def repaired_from_series(series: DataFrame, method: str = "halving") -> DataFram
     return repaired.select("station", "split", "ts", "value", "repaired")
 
 
+def first_split_day() -> str:
+    """The first sheet day any split uses, as a 'yyyy/MM/dd' string."""
+    return min(lo for _, lo, _ in FORECAST_SPLITS).strftime("%Y/%m/%d")
+
+
 def pm25_windows(sheet_rows: DataFrame) -> DataFrame:
-    return lag_windows(pm25_repaired(sheet_rows), SPLIT_SERIES, "ts", "value")
+    """Six-hour windows of the repaired series. Days before the first split
+    cannot contribute to any window (hours before a split's first reading
+    are null and end up in no window), so they are dropped at the scan: the
+    'yyyy/MM/dd' text orders like the dates and the filter is pushed into
+    the Parquet read."""
+    recent = sheet_rows.where(F.col("day") >= F.lit(first_split_day()))
+    return lag_windows(pm25_repaired(recent), SPLIT_SERIES, "ts", "value")
 
 
 def mean_forecast_errors_from_readings(readings: DataFrame) -> DataFrame:
@@ -127,7 +138,9 @@ def refresh_station_errors(spark: SparkSession, table_path: str, errors_path: st
     from the stored readings and replace their partitions of the error
     table. A station's series is bounded by its time range, and untouched
     stations are not read."""
-    readings = (spark.read.parquet(table_path).where(F.col("measure") == PM25)
+    first_day = first_split_day().replace("/", "-")
+    readings = (spark.read.parquet(table_path)
+                .where((F.col("measure") == PM25) & (F.col("day") >= F.lit(first_day)))
                 .join(F.broadcast(stations.select("station").distinct()), on="station", how="left_semi"))
     errors = mean_forecast_errors_from_readings(readings)
     (errors.repartition("station").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
