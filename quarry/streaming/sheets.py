@@ -37,7 +37,10 @@ class UpsertCounts:
 
 
 def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.date_format(F.col("ts"), "yyyy-MM-dd"))
+    """The UTC calendar day of ``ts`` as 'yyyy-MM-dd', from epoch seconds so
+    the partition does not depend on the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("int"))
+    return df.withColumn("day", day.cast("string"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
