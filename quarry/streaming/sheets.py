@@ -72,8 +72,8 @@ def merge(old: DataFrame, new: DataFrame) -> DataFrame:
 def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, staging_root: str,
            batch_id: str) -> UpsertCounts:
     """Merge a batch of sheet rows into the table in place; replaying the
-    same batch id changes nothing. Rejected sheet rows are appended to a
-    quarantine folder beside the table."""
+    same batch id changes nothing. Rejected sheet rows are written to a
+    quarantine folder in the batch's staging folder."""
     staged = f"{staging_root}/{batch_id}"
     counts_path = f"{staged}/_counts"
     if not _exists(spark, f"{staged}/merged/_SUCCESS"):
