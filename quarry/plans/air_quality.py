@@ -16,7 +16,7 @@ from quarry.models import linear
 from quarry.operators.timeseries import FORECAST_SPLITS, fill_gaps, hourly_grid, lag_windows, split_by_time
 from quarry.session import new_output_dir
 from quarry.streaming import sheets as streaming_sheets
-from quarry.sources.sheets import ingest_sheets, long_readings, read_long_table, read_sheets
+from quarry.sources.sheets import ingest_sheets, long_readings, quarantine_rows, read_long_table, read_sheets
 from quarry.sources.tables import table_path
 
 PM25 = "PM2.5"
@@ -151,6 +151,12 @@ def read_errors(spark: SparkSession, errors_path: str) -> DataFrame:
     return spark.read.parquet(errors_path).select("station", "split", "n", "mse", "mae")
 
 
+def sheet_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows the ingest rejects, counted per (reason, measure as sent)."""
+    rows = quarantine_rows(sheets(spark, data_dir))
+    return rows.groupBy("reason", "measure").agg(F.count(F.lit(1)).alias("n"))
+
+
 def pm25_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return pm25_series(sheets(spark, data_dir))
 
@@ -478,3 +484,9 @@ GROUP BY w.station, w.split"""
 
 
 FORECAST_JOB_SQL = _forecast_job_sql()
+
+QUARANTINE_REPORT_SQL = f"""SELECT reason, measure, count(*) AS n FROM (
+  SELECT measure, CASE WHEN try_strptime(day, '%Y/%m/%d') IS NULL THEN 'bad_day'
+                       WHEN measure IS NULL OR measure NOT IN ({_MEASURE_LIST}) THEN 'unknown_measure' END AS reason
+  FROM air_sheets
+) WHERE reason IS NOT NULL GROUP BY reason, measure"""

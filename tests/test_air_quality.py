@@ -27,6 +27,7 @@ SQL_CASES = [
     (aq.pm25_minibatch_descent, aq.MINIBATCH_DESCENT_SQL),
     (aq.pm25_online_descent, aq.ONLINE_DESCENT_SQL),
     (aq.pm25_forecast_job, aq.FORECAST_JOB_SQL),
+    (aq.sheet_quarantine_report, aq.QUARANTINE_REPORT_SQL),
 ]
 
 
