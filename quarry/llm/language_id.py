@@ -54,14 +54,19 @@ def _rows(texts: pa.Array, size: int = 128) -> Iterator[np.ndarray]:
 
 
 def _marks(columns: list[str], text: str):
-    """The columns of the n-grams that each text has."""
+    """The n-grams of each text, one bit for each of the FEATURES columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, text):
-            found = [np.flatnonzero(row).tolist() for rows in _rows(texts) for row in rows]
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(found, pa.list_(pa.int32()))], names=[*columns, "ngrams"])
+            found = [row.tobytes() for rows in _rows(texts) for row in np.packbits(rows.astype(bool), axis=1)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(found, pa.binary())], names=[*columns, "ngrams"])
     return run
 
 
+def _normalised(packed: list[bytes]) -> np.ndarray:
+    marks = np.unpackbits(np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -1), axis=1).astype(np.float32)
+    return marks / np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1))
+
+
 class Model:
     """``weights``: one column per language of ``languages``."""
 
@@ -88,25 +93,22 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str
     share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, 1.5 * each / n + 20 / n))))
     drawn = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
     rows = (labelled.where(drawn < share[F.col(language)]).select(F.col(key).cast("string").alias("id"), language, text)
-            .mapInArrow(_marks(["id", language], text), f"id string, `{language}` string, ngrams array<int>")
+            .mapInArrow(_marks(["id", language], text), f"id string, `{language}` string, ngrams binary")
             .orderBy(F.xxhash64("id"), "id").limit(2 * training_rows).collect())
     chosen, taken = [], dict.fromkeys(counts, 0)
     for row in rows:
         if taken[row[1]] < each:
             taken[row[1]] += 1
             chosen.append(row)
-    marks = np.zeros((len(chosen), FEATURES), np.float32)
-    for i, row in enumerate(chosen):
-        marks[i, row[2]] = 1
-    marks /= np.sqrt(np.maximum(marks.sum(1, keepdims=True), 1))
     names = sorted(counts)
     labels = np.array([names.index(row[1]) for row in chosen])
     first = np.sort(np.concatenate([np.flatnonzero(labels == i)[:max(1, landmarks // len(names))] for i in range(len(names))]))
-    spans = marks[first]
+    spans = _normalised([chosen[i][2] for i in first])
     values, vectors = np.linalg.eigh((spans @ spans.T).astype(np.float64))
     strong = values > 1e-6 * values[-1]
     project = vectors[:, strong] / np.sqrt(values[strong])
-    mapped = (marks @ spans.T).astype(np.float64) @ project
+    alike = [_normalised([row[2] for row in chosen[i:i + 256]]) @ spans.T for i in range(0, len(chosen), 256)]
+    mapped = np.concatenate(alike).astype(np.float64) @ project
     targets = (labels[:, None] == np.arange(len(names))).astype(np.float64)
     balance = 1 / np.bincount(labels, minlength=len(names))[labels][:, None]
     solved = np.linalg.solve(mapped.T @ (mapped * balance) + RIDGE * np.eye(mapped.shape[1]), mapped.T @ (targets * balance))
