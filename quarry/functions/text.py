@@ -49,11 +49,11 @@ def tokenize(col: Column) -> Column:
 
 
 def remove_words(tokens: Column, words: list[str]) -> Column:
-    """Drop every token in ``words``, keeping order and repeats. The list
+    """Drop every token in ``words`` (compared in lower case), keeping order and repeats. The list
     becomes an IN predicate, which Spark turns into a hash-set lookup."""
     if not words:
         return tokens
-    return F.filter(tokens, lambda t: ~t.isin(list(words)))
+    return F.filter(tokens, lambda t: ~t.isin([w.lower() for w in words]))
 
 
 def drop_short_tokens(tokens: Column, min_len: int = 4) -> Column:

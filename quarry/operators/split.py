@@ -41,6 +41,8 @@ def kfold(df: DataFrame, key: str, k: int, by: list[str] | None = None,
 def kfold_floor(df: DataFrame, key: str, k: int, name: str = "fold") -> DataFrame:
     """Contiguous folds of floor(n/k) rows with never-tested remainder rows.
     Fails when there are fewer than k rows."""
+    if df.isEmpty():
+        raise ValueError(f"need at least {k} rows for {k} folds")
     out = row_index(df, [key], name="_idx", total_name="_n")
     guard = F.when(F.col("_n") < k, F.raise_error(F.lit(f"need at least {k} rows for {k} folds")))
     return (out.withColumn(name, F.coalesce(guard.cast("int"),

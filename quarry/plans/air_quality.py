@@ -28,6 +28,10 @@ def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sheets(spark, table_path(data_dir, "air_sheets"))
 
 
+# Measures in degrees of a circle.
+DIRECTIONS = ["WD_HR", "WIND_DIREC"]
+
+
 # ---------------------------------------------------------------- building blocks
 
 def pm25_series(sheet_rows: DataFrame) -> DataFrame:
@@ -132,6 +136,28 @@ def sheet_upsert_job(spark: SparkSession, data_dir: str, cutoff=None) -> DataFra
     return streaming_sheets.read_table(spark, table)
 
 
+def daily_summary(readings: DataFrame) -> DataFrame:
+    """Usable hours, extremes and mean per (station, measure, UTC day).
+    Directions have no extremes; their mean is that of the hours' unit vectors."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int")).alias("day")
+    value = F.when(F.col("status").isin("ok", "no_rain"), F.col("value"))
+    turned = F.col("measure").isin(DIRECTIONS)
+    east, north = F.sum(F.sin(F.radians(value))), F.sum(F.cos(F.radians(value)))
+    heading = F.pmod(F.round(F.degrees(F.atan2(east, north)), 2), F.lit(360.0)) + 0.0
+    heading = F.when(F.hypot(east, north) >= 1e-6, F.round(heading, 2))
+    return readings.groupBy("station", "measure", day).agg(
+        F.count(value).cast("int").alias("n_valid"),
+        F.when(~turned, F.min(value)).alias("min_value"), F.when(~turned, F.max(value)).alias("max_value"),
+        F.when(turned, heading).otherwise(F.avg(value)).alias("mean_value"))
+
+
+def air_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary of all measures, written as a table."""
+    path = f"{new_output_dir(spark, 'air_daily')}/days"
+    daily_summary(long_readings(sheets(spark, data_dir))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def refresh_station_errors(spark: SparkSession, table_path: str, errors_path: str,
                            stations: DataFrame) -> None:
     """Recompute the six-hour-mean forecast errors of the given stations
@@ -142,13 +168,17 @@ def refresh_station_errors(spark: SparkSession, table_path: str, errors_path: st
     readings = (spark.read.parquet(table_path)
                 .where((F.col("measure") == PM25) & (F.col("day") >= F.lit(first_day)))
                 .join(F.broadcast(stations.select("station").distinct()), on="station", how="left_semi"))
-    errors = mean_forecast_errors_from_readings(readings)
+    # A station left without windows gets an empty marker row, so that its old errors go too.
+    known = stations.select("station").distinct()
+    errors = known.join(mean_forecast_errors_from_readings(readings), "station", "left")
     (errors.repartition("station").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("station").parquet(errors_path))
 
 
 def read_errors(spark: SparkSession, errors_path: str) -> DataFrame:
-    return spark.read.parquet(errors_path).select("station", "split", "n", "mse", "mae")
+    """The current errors; station names stay text whatever they look like."""
+    return (spark.read.schema("split string, n bigint, mse double, mae double, station string").parquet(errors_path)
+            .where("split IS NOT NULL").select("station", "split", "n", "mse", "mae"))
 
 
 def sheet_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,14 +171,13 @@ def deck_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_sex_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every (sex, title) pair of seen values, zeros included.
-    Sexes seen become pivot columns (a checked, bounded list), so no pair
-    table is built by a cross join."""
+    Values stay data: the sexes seen (a short list) are laid out for every
+    title, and pairs without passengers count 0."""
     df = with_title(passengers(spark, data_dir)).where(F.col("title").isNotNull())
     sexes = encode.categories(df, "sex")
-    if not sexes:
-        return spark.createDataFrame([], "sex string, title string, n bigint")
-    wide = df.groupBy("title").pivot("sex", sexes).agg(F.count(F.lit(1))).fillna(0)
-    return wide.unpivot(["title"], sexes, "sex", "n").select("sex", "title", F.col("n").cast("long"))
+    pairs = df.groupBy("sex", "title").agg(F.count(F.lit(1)).alias("n"))
+    every = pairs.select("title").distinct().select(F.explode(F.array(*map(F.lit, sexes)).cast("array<string>")).alias("sex"), "title")
+    return every.join(pairs, ["sex", "title"], "left").select("sex", "title", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def family_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import review_words, strip_tags
-from quarry.models import embedding
+from quarry.models import embedding, recurrent
 from quarry.operators import metrics, split, text_features
 from quarry.operators.ordering import shuffle_positions
 from quarry.session import new_output_dir
@@ -69,6 +69,33 @@ def review_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_features.to_sequences(df, "review_id", "text", vocab, SEQ_LEN)
 
 
+def _network_scores(spark: SparkSession, data_dir: str, network: str, states) -> DataFrame:
+    layers, words = recurrent.load_network(read_table(spark, data_dir, "review_model_weights"), network)
+    scores = recurrent.score(clean(reviews(spark, data_dir)), "review_id", review_words(F.col("text")), SEQ_LEN, layers, words, states)
+    return scores.withColumn("pred", metrics.apply_threshold(F.col("prob"), 0.5))
+
+
+def review_recurrent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every review by the supplied simple recurrent network."""
+    return _network_scores(spark, data_dir, "rnn", recurrent.simple_states)
+
+
+def review_lstm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every review by the supplied long short-term memory network."""
+    return _network_scores(spark, data_dir, "lstm", recurrent.gated_states)
+
+
+def film_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every review (written), then sums up labelled and predicted
+    opinion per film."""
+    path = f"{new_output_dir(spark, 'film_sentiment')}/scores"
+    films = reviews(spark, data_dir).select("review_id", "film_id", (F.col("sentiment") == "positive").alias("positive"))
+    review_recurrent_scores(spark, data_dir).join(films, "review_id").write.parquet(path)
+    return spark.read.parquet(path).groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("positive").alias("n_positive"),
+        F.count_if(F.col("pred") == 1).alias("n_predicted"), F.avg("prob").alias("mean_prob"))
+
+
 def embedding_scores(train_tokens: DataFrame, test_tokens: DataFrame, tokens_col: str,
                      seed: int = 1) -> DataFrame:
     """Word vectors and a logistic model learned on training documents:

@@ -87,6 +87,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("book4", T.IntegerType()),
         T.StructField("book5", T.IntegerType()),
     ]),
+    "review_model_weights": T.StructType([
+        T.StructField("weight_id", T.LongType()),
+        T.StructField("model_id", T.LongType()),
+        T.StructField("network", T.StringType()),
+        T.StructField("layer", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("weights", T.ArrayType(T.DoubleType())),
+    ]),
     "digits": T.StructType([
         T.StructField("digit_id", T.LongType()),
         T.StructField("pixels", T.ArrayType(T.DoubleType())),

@@ -15,7 +15,6 @@ table a full ingest would.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +71,14 @@ def merge(old: DataFrame, new: DataFrame) -> DataFrame:
 def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, staging_root: str,
            batch_id: str) -> UpsertCounts:
     """Merge a batch of sheet rows into the table in place; replaying the
-    same batch id changes nothing. Rejected sheet rows are written to a
+    same batch id changes nothing, also after later batches. The merged rows are
+    staged first and a marker closes the staging: a stop before the marker
+    leaves the table untouched, one after it is made good from the staged copy.
+    Rejected sheet rows are written to a
     quarantine folder in the batch's staging folder."""
     staged = f"{staging_root}/{batch_id}"
     counts_path = f"{staged}/_counts"
-    if not _exists(spark, f"{staged}/merged/_SUCCESS"):
+    if not _exists(spark, f"{staged}/complete"):
         incoming = long_readings(batch_sheets)
         incoming_days = _with_day(incoming).cache()
         if not _exists(spark, table_path):
@@ -98,9 +100,12 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
         stats.write.mode("overwrite").parquet(counts_path)
         quarantine_rows(batch_sheets).write.mode("overwrite").parquet(f"{staged}/quarantine")
         incoming_days.unpersist()
-    merged = spark.read.parquet(f"{staged}/merged")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS).parquet(table_path))
+        stats.limit(0).write.mode("overwrite").parquet(f"{staged}/complete")
+    if not _exists(spark, f"{staged}/applied"):
+        merged = spark.read.schema(_with_day(long_readings(batch_sheets)).schema).parquet(f"{staged}/merged")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITIONS).parquet(table_path))
+        spark.range(0).write.mode("overwrite").parquet(f"{staged}/applied")
     c = spark.read.parquet(counts_path).first()
     return UpsertCounts(int(c["inserted"]), int(c["replaced"]), int(c["total"] - c["inserted"] - c["replaced"]))
 
@@ -117,7 +122,7 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, table_path: str, ch
     """
     stream = (spark.readStream.schema(SCHEMAS["air_sheets"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    staging = os.path.join(os.path.dirname(checkpoint.rstrip("/")), "staging")
+    staging = f"{checkpoint.rstrip('/')}-staging"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
