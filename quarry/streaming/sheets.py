@@ -100,7 +100,7 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
         stats.write.mode("overwrite").parquet(counts_path)
         quarantine_rows(batch_sheets).write.mode("overwrite").parquet(f"{staged}/quarantine")
         incoming_days.unpersist()
-        stats.limit(0).write.mode("overwrite").parquet(f"{staged}/complete")
+        spark.range(0).write.mode("overwrite").parquet(f"{staged}/complete")
     if not _exists(spark, f"{staged}/applied"):
         merged = spark.read.schema(_with_day(long_readings(batch_sheets)).schema).parquet(f"{staged}/merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["passengers", "air_sheets", "articles", "test_articles", "test_verdicts",
-          "reviews", "census", "characters", "digits"]
+          "reviews", "census", "characters", "digits", "documents"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
