@@ -40,7 +40,7 @@ SIDE = 33
 """Any WIDTH bytes around an anchor hold the SIDE bytes that end or start with it."""
 SLICE_BYTES = 8 << 20
 PIECE = 1 << 20
-ARRAY_BYTES = 1 << 20
+ARRAY_BYTES = 4 << 20
 NO_ID = np.iinfo(np.int64).max
 RADIX = 0xD6E8FEB86659FD93
 PLACE_BITS = np.uint64((1 << 24) - 1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LETTERS = 2048
+LETTERS = 64
 
 
 def rising_suffixes(s: np.ndarray) -> np.ndarray:

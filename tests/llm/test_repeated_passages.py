@@ -12,7 +12,7 @@ from quarry.llm import repeated_passages, suffix_array
 
 
 @pytest.mark.parametrize("letters", [1, 2, 3, 200])
-@pytest.mark.parametrize("digits_above", [3, 2048])
+@pytest.mark.parametrize("digits_above", [3, 64])
 def test_suffix_arrays_and_common_prefixes(letters, digits_above, monkeypatch):
     monkeypatch.setattr(suffix_array, "LETTERS", digits_above)
     rng = random.Random(letters)
