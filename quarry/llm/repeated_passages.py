@@ -35,8 +35,8 @@ from quarry.llm.suffix_array import common_prefixes, suffix_array
 from quarry.llm.texts import load, mixed, utf8
 
 WIDTH = 50
-ANCHOR = 16
-SIDE = 33
+ANCHOR = 12
+SIDE = ANCHOR + (WIDTH - ANCHOR + 1) // 2
 """Any WIDTH bytes around an anchor hold the SIDE bytes that end or start with it."""
 SLICE_BYTES = 8 << 20
 PIECE = 1 << 20
@@ -71,7 +71,7 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         grams = part.astype(np.uint64)
         for width in (1, 2, 4):
             grams = grams[:-width] | (grams[width:] << np.uint64(8 * width))
-        grams = mixed(mixed(grams[:-8]) + grams[8:])
+        grams = mixed(mixed(grams[:8 - ANCHOR]) + grams[ANCHOR - 8:])
         least = (grams & ~PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
         for width in (1, 2, 4, 8, 16):
             least = np.minimum(least[:-width], least[width:])
@@ -95,8 +95,8 @@ def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 class _Slice:
-    """The documents of a slice in a fixed order, and their distinct contexts,
-    sorted by bucket and hash. Every run of a task finds the same ones."""
+    """The documents of a slice in a fixed order, and their distinct contexts, by
+    bucket and first appearance. Every run of a task finds the same ones."""
 
     def __init__(self, docs: pa.Table, buckets: int):
         docs = docs.set_column(1, "text", pc.fill_null(docs["text"], "")).sort_by([("key", "ascending"), ("text", "ascending")])
@@ -108,7 +108,7 @@ class _Slice:
         self.doc = np.searchsorted(self.offsets, self.starts, side="right") - 1
         _, first, self.which = np.unique(hashes, return_index=True, return_inverse=True)
         bucket = (grams[first] % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((first, bucket))
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
         self.which = rank[self.which]
@@ -125,7 +125,7 @@ class _Slice:
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, all first bytes before all second bytes and so on."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return pa.compress(planes, codec="zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(planes, asbytes=True)
 
 
 def _unpack(blob: bytes, count: int, kind: type) -> np.ndarray:
@@ -149,7 +149,7 @@ def _send(buckets: int):
             sizes = part.sizes[first]
             data = part.data[_ragged(part.starts[first], sizes + WIDTH - 1)]
             rows.append((bucket, number, b - a, _pack(sizes.astype(np.uint8)), _pack(part.anchor[a:b].astype(np.uint8)),
-                         _pack(part.least[a:b]), len(data), _pack(data)))
+                         _pack(np.diff(part.least[a:b], prepend=0)), len(data), _pack(data)))
         return pa.table([pa.array(column, field.type) for column, field in zip(list(zip(*rows)) or [[]] * len(SENT), SENT)], schema=SENT)
     return run
 
@@ -188,7 +188,7 @@ def _compare(sent: pa.Table, array_bytes: int) -> pa.Table:
     rows = sent.drop_columns(["bucket"]).to_pylist()
     sizes = np.concatenate([_unpack(r["sizes"], r["n"], np.uint8) for r in rows]).astype(np.int64)
     anchors = np.concatenate([_unpack(r["anchors"], r["n"], np.uint8) for r in rows]).astype(np.int64)
-    least = np.concatenate([_unpack(r["least"], r["n"], np.int64) for r in rows])
+    least = np.concatenate([np.cumsum(_unpack(r["least"], r["n"], np.int64)) for r in rows])
     data = np.concatenate([_unpack(r["data"], r["n_bytes"], np.uint8) for r in rows])
     ends = np.cumsum(sizes + WIDTH - 1)
     texts = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.concatenate(([0], ends))), pa.py_buffer(data)])
