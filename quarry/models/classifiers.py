@@ -1,8 +1,8 @@
 """Fifteen classifier families behind one fold-scoring interface.
 
 Every family is trained by a distributed fit: MLlib estimators, the
-moment-based Gaussian models, blocked nearest neighbours, stochastic
-gradient descent with per-partition updates averaged by Spark, and random
+moment-based Gaussian models, blocked nearest neighbours, mini-batch
+gradient descent on shards averaged by Spark, and random
 Fourier features for the radial kernel. Input is a table with ``x``
 (array<double> features), ``label`` (0/1) and a fold column; output is
 accuracy per held-out fold.
@@ -20,9 +20,9 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.models import generative, knn
 
@@ -75,41 +75,38 @@ def _fold_accuracy_mllib(data: DataFrame, folds: list[int], make: Callable[[], o
         return list(pool.map(one, folds))
 
 
-def sgd_logistic_fit(train: DataFrame, dim: int, epochs: int = 8, rate: float = 0.05,
-                     alpha: float = 1e-4, seed: int = 0) -> np.ndarray:
-    """Logistic regression by stochastic gradient descent: each epoch every
-    partition runs SGD from the current weights over its rows, and the
-    partition results are averaged (weighted by rows). Only one weight
-    vector per partition reaches the driver."""
-    sc = train.sparkSession.sparkContext
+def sgd_logistic_fit(train: DataFrame, dim: int, rounds: int = 4, passes: int = 5, rate: float = 0.2,
+                     alpha: float = 1e-4, batch: int = 8, shard_rows: int = 4096, seed: int = 0) -> np.ndarray:
+    """Logistic regression by mini-batch descent. Rows are dealt into shards of
+    about ``shard_rows`` by a hash of ``pid``. In each round every shard descends
+    from the current weights, and Spark averages the results by rows. The model
+    depends on the rows only, not on how they are partitioned."""
+    shards = train.count() // shard_rows + 1
+    placed = train.select("pid", "x", "label", F.pmod(F.xxhash64("pid"), F.lit(shards)).alias("shard")).repartition("shard").cache()
+
+    def descend(start: np.ndarray, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def run(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("pid")
+            x = np.column_stack((np.ones(len(rows)), np.stack(rows["x"].to_numpy()).astype(float)))
+            y = rows["label"].to_numpy().astype(float)
+            w = start.copy()
+            decay = np.full(dim + 1, alpha)
+            decay[0] = 0.0
+            rng = np.random.default_rng([seed, turn])
+            for _ in range(passes):
+                order = rng.permutation(len(y))
+                for first in range(0, len(y), batch):
+                    some = order[first:first + batch]
+                    chance = 1.0 / (1.0 + np.exp(-np.clip(x[some] @ w, -35.0, 35.0)))
+                    w -= rate * (x[some].T @ (chance - y[some]) / len(some) + decay * w)
+            return pd.DataFrame({"n": [float(len(y))], "w": [w]})
+        return run
+
     w = np.zeros(dim + 1)
-    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("w", T.ArrayType(T.DoubleType()))])
-    for epoch in range(epochs):
-        shared = sc.broadcast(w)
-
-        def run(batches, shared=shared, epoch=epoch):
-            wl = shared.value.copy()
-            n = 0
-            rng = np.random.default_rng(seed + epoch)
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.stack(pdf["x"].to_numpy()).astype(float)
-                y = pdf["label"].to_numpy().astype(float)
-                for i in rng.permutation(len(y)):
-                    z = wl[0] + wl[1:] @ x[i]
-                    p = 1.0 / (1.0 + math.exp(-max(min(z, 35.0), -35.0)))
-                    g = p - y[i]
-                    wl[0] -= rate * g
-                    wl[1:] -= rate * (g * x[i] + alpha * wl[1:])
-                n += len(y)
-            if n:
-                yield pd.DataFrame({"n": [n], "w": [wl.tolist()]})
-
-        parts = train.select("x", "label").mapInPandas(run, schema).collect()
-        total = sum(r["n"] for r in parts)
-        w = sum(np.array(r["w"]) * r["n"] for r in parts) / total
-        shared.unpersist()
+    for turn in range(rounds):
+        found = placed.groupBy("shard").applyInPandas(descend(w, turn), "n double, w array<double>")
+        w = found.agg(Summarizer.mean(array_to_vector("w"), F.col("n"))).first()[0].toArray()
+    placed.unpersist()
     return w
 
 

@@ -4,13 +4,14 @@ per document, feed a logistic model. Word order is ignored.
 Each word's vector has one supervised coordinate, its smoothed log-count
 ratio between the positive and negative training documents (one Spark
 aggregation), and ``dim - 1`` distributional coordinates learned by MLlib's
-Word2Vec. Word vectors form a vocabulary-sized table that is broadcast;
+Word2Vec. Word vectors form a vocabulary-sized table, broadcast if small;
 document vectors are averaged by a JVM-side ``Summarizer.mean`` per
 document, so nothing but the vocabulary leaves the executors.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,8 +21,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary broadcast as a word-vector table.
-MAX_VOCAB = 200_000
+from quarry.operators.joins import broadcast_if_small
+
+BROADCAST_WORDS = 200_000
+"""Word-vector tables are broadcast up to this many words."""
 
 
 @dataclass
@@ -37,13 +40,12 @@ def word_vectors(train: DataFrame, tokens: str, label: str, dim: int = 32, seed:
     counts = occ.groupBy("word").agg(F.count_if(F.col("_y") == 1).alias("pos"),
                                      F.count_if(F.col("_y") == 0).alias("neg"))
     totals = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    if totals["v"] > MAX_VOCAB:
-        raise ValueError(f"vocabulary of {totals['v']} words exceeds {MAX_VOCAB}")
     p_tot = (totals["p"] or 0) + totals["v"]
     n_tot = (totals["n"] or 0) + totals["v"]
     ratio = F.log((F.col("pos") + 1.0) / p_tot) - F.log((F.col("neg") + 1.0) / n_tot)
     supervised = counts.select("word", ratio.alias("ratio"))
-    parts = max(1, train.sparkSession.sparkContext.defaultParallelism)
+    # Partitions, and the words in each, grow with the square root of the text.
+    parts = math.ceil(math.sqrt(((totals["p"] or 0) + (totals["n"] or 0) + 1) / 50_000))
     w2v = Word2Vec(vectorSize=dim - 1, minCount=1, windowSize=5, maxIter=1, seed=seed, numPartitions=parts,
                    inputCol=tokens, outputCol="_unused").fit(train.select(tokens))
     dist = w2v.getVectors().select("word", vector_to_array("vector").alias("w2v"))
@@ -54,7 +56,7 @@ def word_vectors(train: DataFrame, tokens: str, label: str, dim: int = 32, seed:
 
 def document_vectors(df: DataFrame, id_col: str, tokens: str, vectors: DataFrame, dim: int) -> DataFrame:
     """Mean word vector of each document's known words (zeros if none)."""
-    table = F.broadcast(vectors.select("word", array_to_vector("vec").alias("wv")))
+    table = broadcast_if_small(vectors.select("word", array_to_vector("vec").alias("wv")), BROADCAST_WORDS)
     occ = df.select(id_col, F.explode(tokens).alias("word")).join(table, on="word")
     means = occ.groupBy(id_col).agg(Summarizer.mean(F.col("wv")).alias("_m"))
     zeros = F.array_repeat(F.lit(0.0), dim)

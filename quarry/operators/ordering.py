@@ -15,9 +15,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Counts tables up to this many rows are broadcast back onto the data.
-BROADCAST_MAX_ROWS = 1_000_000
+from quarry.operators.joins import broadcast_if_small
 
 
 def seeded_key(seed: int, *cols: str) -> Column:
@@ -26,14 +26,23 @@ def seeded_key(seed: int, *cols: str) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
-def _bucket_expr(col: Column, bounds: list[float]) -> Column:
+def _range_key(df: DataFrame, col: str) -> Column:
+    """A double that never falls as the column rises: the number itself, or
+    the first six bytes of a text."""
+    if isinstance(df.schema[col].dataType, T.StringType):
+        return F.conv(F.rpad(F.hex(F.col(col)), 12, "0"), 16, 10).cast("double")
+    return F.col(col).cast("double")
+
+
+def _bucket_expr(value: Column, bounds: list[float]) -> Column:
+    """How many of the sorted bounds are at or below the value, by binary
+    search; 0 for null."""
     if not bounds:
         return F.lit(0)
-    v = col.cast("double")
-    expr = F.when(v.isNull(), F.lit(0))
-    for i, b in enumerate(bounds):
-        expr = expr.when(v < F.lit(b), F.lit(i))
-    return expr.otherwise(F.lit(len(bounds)))
+    table = F.array(*[F.lit(float(b)) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= value, at + step).otherwise(at))
 
 
 def _default_buckets(df: DataFrame) -> int:
@@ -45,25 +54,24 @@ def row_index(df: DataFrame, order_by: list[str], by: list[str] | None = None,
               name: str = "row_index", total_name: str | None = None,
               n_buckets: int | None = None) -> DataFrame:
     """Add a dense 0-based row number in ``order_by`` order, restarting in
-    each ``by`` group. The first ``order_by`` column must be numeric; the
-    rest break its ties. With ``total_name``, also add the group's row count.
+    each ``by`` group. The first ``order_by`` column must be a number or a
+    text; the rest break its ties. With ``total_name``, also add the group's row count.
     """
     by = list(by or [])
     first = order_by[0]
     n_buckets = n_buckets or _default_buckets(df)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    raw = (df.where(F.col(first).isNotNull()).approxQuantile(first, probs, 1.0 / (4 * n_buckets))
+    key = _range_key(df, first)
+    raw = (df.select(key.alias("_key")).dropna().approxQuantile("_key", probs, 1.0 / (4 * n_buckets))
            if probs else [])
-    bounds = sorted(set(raw))
-    bucketed = df.withColumn("_bucket", _bucket_expr(F.col(first), bounds))
+    bucketed = df.withColumn("_bucket", _bucket_expr(key, sorted(set(raw))))
     counts = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
     offsets = counts.select(*by, "_bucket",
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
                             F.sum("_cnt").over(whole).alias("_total"))
-    if offsets.count() <= BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
+    offsets = broadcast_if_small(offsets)
     keys = by + ["_bucket"]
     cond = reduce(lambda a, b: a & b,
                   [bucketed[k].eqNullSafe(offsets[k]) for k in keys])

@@ -6,9 +6,7 @@ computed in the same pass, then unpivoted to a long table.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,11 +40,6 @@ def frequencies(df: DataFrame, col: str, dropna: bool = False) -> DataFrame:
                .orderBy(F.desc("n"), F.col(col).asc_nulls_last()))
 
 
-def distinct_counts(df: DataFrame, col: str) -> DataFrame:
-    """(col, n) per distinct value, ordered ascending by value."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).orderBy(col)
-
-
 def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).alias("columns"))
 
@@ -63,16 +56,14 @@ def group_counts(df: DataFrame, views: list[list[str]]) -> DataFrame:
     gid = F.grouping_id(*[F.col(c) for c in dims]).alias("_gid")
     agg = df.groupingSets(sets, *[F.col(c) for c in dims]).agg(
         F.count(F.lit(1)).alias("n"), gid)
-    parts = []
-    for v in views:
-        bits = sum(1 << (len(dims) - 1 - i) for i, c in enumerate(dims) if c not in v)
-        sel = agg.where(F.col("_gid") == bits).select(
-            F.lit(",".join(v)).alias("view"),
-            F.col(v[0]).cast("string").alias("a"),
-            (F.col(v[1]).cast("string") if len(v) > 1 else F.lit(None).cast("string")).alias("b"),
-            "n")
-        parts.append(sel)
-    return reduce(DataFrame.unionByName, parts)
+    def of_view(value) -> Column:
+        """The value that belongs to the row's grouping."""
+        return F.coalesce(*[F.when(F.col("_gid") == sum(1 << (len(dims) - 1 - i) for i, c in enumerate(dims) if c not in v),
+                                   value(v)) for v in views])
+
+    return agg.select(of_view(lambda v: F.lit(",".join(v))).alias("view"),
+                      of_view(lambda v: F.col(v[0]).cast("string")).alias("a"),
+                      of_view(lambda v: F.col(v[1]).cast("string") if len(v) > 1 else F.lit(None).cast("string")).alias("b"), "n")
 
 
 def group_share(df: DataFrame, by: str, col: str, values: list) -> DataFrame:

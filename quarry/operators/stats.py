@@ -1,11 +1,10 @@
 """Group statistics behind exploratory charts: describe tables, box plots,
 kernel densities, target rates with bootstrap intervals, quantiles.
 
-Exact quantiles use Spark's ``percentile``, which aggregates partial
-value-count maps (memory grows with distinct values per group, not rows);
-``approx_quartiles`` is the bounded-memory variant for very large groups.
-Densities are evaluated on distinct (group, value) counts, so repeated
-values cost nothing extra.
+Rows are first counted per (group, value), on both sides of the shuffle, so a
+large group costs as much as its distinct values. Exact quartiles follow from
+running counts in value order, which Spark sorts and spills to disk;
+``approx_quartiles`` reads groups without sorting them.
 """
 
 from __future__ import annotations
@@ -14,47 +13,53 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.joins import broadcast_if_small
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def _value_counts(df: DataFrame, by: list[str], col: str) -> DataFrame:
+    """One row per group and distinct value: the value ``_v``, its count ``_c``,
+    the group's count ``n`` and its interpolated quartiles."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*by)
+    ranked = counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = ranked.withColumn("n", F.sum("_c").over(group))
+    for name, share in zip(("q1", "median", "q3"), QUARTILES):
+        place = (F.col("n") - 1) * F.lit(share)
+        low = F.min(F.when(F.col("_upto") > F.floor(place), F.col("_v"))).over(group).cast("double")
+        high = F.min(F.when(F.col("_upto") > F.ceil(place), F.col("_v"))).over(group).cast("double")
+        ranked = ranked.withColumn(name, low + (high - low) * (place - F.floor(place)))
+    return ranked
+
+
 def group_describe(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
     the non-null values per group."""
-    v = F.col(col)
-    q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    return (df.where(v.isNotNull()).groupBy(*by)
-              .agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                   F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"))
-              .select(*by, "n", "mean", "std", "min",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3"), "max"))
+    values = _value_counts(df, by, col)
+    group = Window.partitionBy(*by)
+    mean = F.sum(F.col("_v") * F.col("_c")).over(group) / F.col("n")
+    spread = F.sqrt(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2) / (F.col("n") - 1))
+    return (values.withColumn("mean", mean).groupBy(*by, "n", "mean", "q1", "median", "q3")
+                  .agg(F.when(F.col("n") > 1, spread).alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+                  .select(*by, "n", "mean", "std", "min", "q1", "median", "q3", "max"))
 
 
 def box_stats(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Quartiles, whiskers at the most extreme values within 1.5 IQR of the
-    box, and the number of values beyond them, per group."""
-    v = F.col(col)
-    vals = df.where(v.isNotNull()).select(*by, v.alias("_v"))
-    q = (vals.groupBy(*by)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile("_v", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q"))
-             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                     F.col("_q")[2].alias("q3")))
+    box, and the number of values beyond them, per group. Rows without a
+    group are left out."""
     iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - 1.5 * iqr
-    hi_fence = F.col("q3") + 1.5 * iqr
-    # Values below the low whisker are exactly those below the lower fence
-    # (and likewise above), so whiskers and outliers come from one pass.
-    joined = vals.join(q, on=by)
-    out = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("low"),
-        F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("high"),
-        F.count_if((F.col("_v") < lo_fence) | (F.col("_v") > hi_fence)).alias("outliers"))
-    return out.select(*by, "n", "q1", "median", "q3", "low", "high", "outliers")
+    below = F.col("_v") < F.col("q1") - 1.5 * iqr
+    above = F.col("_v") > F.col("q3") + 1.5 * iqr
+    return _value_counts(df.dropna(subset=by), by, col).groupBy(*by, "n", "q1", "median", "q3").agg(
+        F.min(F.when(~below, F.col("_v"))).alias("low"),
+        F.max(F.when(~above, F.col("_v"))).alias("high"),
+        F.sum(F.when(below | above, F.col("_c")).otherwise(0)).alias("outliers"))
 
 
 def group_density(df: DataFrame, by: list[str], col: str, points: int = 100) -> DataFrame:
@@ -73,7 +78,7 @@ def group_density(df: DataFrame, by: list[str], col: str, points: int = 100) ->
     grid = grid.withColumn("x", F.col("_lo") + F.col("i") * (F.col("_hi") - F.col("_lo")) / (points - 1))
     z = (F.col("x") - F.col("_a")) / F.col("_h")
     kernel = F.col("_w") * F.exp(-0.5 * z * z) / F.lit(float(np.sqrt(2 * np.pi)))
-    return (grid.join(distinct, on=by)
+    return (distinct.join(broadcast_if_small(grid), on=by)
                 .groupBy(*by, "i", "x", "_n", "_h").agg(F.sum(kernel).alias("_s"))
                 .select(*by, F.col("i").cast("int").alias("i"), "x",
                         (F.col("_s") / (F.col("_n") * F.col("_h"))).alias("density")))

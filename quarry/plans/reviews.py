@@ -60,7 +60,7 @@ def review_balanced_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary(balanced(reviews(spark, data_dir)))
+    return vocabulary(split.balanced_split(clean(reviews(spark, data_dir)), "review_id", "label"))
 
 
 def review_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +105,10 @@ def embedding_scores(train_tokens: DataFrame, test_tokens: DataFrame, tokens_col
 
 
 def _known_words(df: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Each review's words that are in the vocabulary, in text order."""
-    words = F.broadcast(vocab.select("word"))
-    exploded = df.select("review_id", F.posexplode(review_words(F.col("text"))).alias("pos", "word"))
-    kept = exploded.join(words, on="word", how="left_semi")
-    grouped = kept.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_w"))
-    return (df.select("review_id", "split", "label").join(grouped, on="review_id", how="left")
-              .select("review_id", "split", "label",
-                      F.transform(F.coalesce("_w", F.array().cast("array<struct<pos:int,word:string>>")),
-                                  lambda x: x["word"]).alias("tokens")))
+    """Each review's words that are in the vocabulary (under NUM_WORDS words), in text order."""
+    known = [r["word"] for r in vocab.select("word").collect()]
+    return df.select("review_id", "split", "label",
+                     F.filter(review_words(F.col("text")), lambda word: word.isin(known)).alias("tokens"))
 
 
 def review_embedding_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
-    if current:
+    if current and (sc.master.startswith("local") or not current.startswith("file:")):
         return os.path.dirname(current.rstrip("/")).replace("file:", "")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
