@@ -25,8 +25,9 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keeps the document with the smallest id of each near-duplicate group.
+    Documents that share 80 percent of their five-word shingles count as copies."""
+    return near_dedup.drop_near_duplicates(docs, percent=80)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ member. Buckets whose members still lie in several components are then compared
 in full, in blocks of bounded size. A block reports which components it joins,
 never its pairs.
 
-With 24 bands of 5 coordinates, two documents at the lowest similarity that
-counts (0.85) share no bucket in fewer than one case in a million.
+With 24 bands of 5 coordinates, two documents with a similarity of 0.85 share no
+bucket in fewer than one case in a million; at 0.80 it is 7 in 100,000.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from quarry.llm.texts import byte_map, load, mixed, rolled, slices, word_hashes
 from quarry.session import ensure_checkpoint_dir
 
 WIDTH = 5
+#: The similarity from which two documents are linked, unless a caller names another.
 PERCENT = 85
 BANDS, ROWS = 24, 5
 BLOCK_SHINGLES = 1_000_000
@@ -118,7 +119,7 @@ def _sets(key: str, text: str):
     return run
 
 
-def joined_components(group: pd.DataFrame) -> pd.DataFrame:
+def joined_components(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """The pairs of components between which a block holds a link."""
     sets = group["shingles"].to_list()
     sizes = np.array([len(s) for s in sets])
@@ -135,19 +136,20 @@ def joined_components(group: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
-    left, right = np.nonzero(100 * common >= PERCENT * (sizes[:, None] + sizes[None, :] - common))
+    left, right = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
     component = group["component"].to_numpy()
     links = pd.DataFrame({"a": component[left], "b": component[right]})
     return links[links.a < links.b].drop_duplicates()
 
 
-def _linked(shingles_a: Column, shingles_b: Column) -> Column:
+def _linked(shingles_a: Column, shingles_b: Column, percent: int) -> Column:
     common = F.size(F.array_intersect(shingles_a, shingles_b))
-    return 100 * common >= PERCENT * (F.size(shingles_a) + F.size(shingles_b) - common)
+    return 100 * common >= percent * (F.size(shingles_a) + F.size(shingles_b) - common)
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Groups documents whose shingle sets are linked, directly or through others.
+    Two sets are linked if they share ``percent`` of their union or more.
 
     One row per input row: the key, ``n_shingles``, ``component_id`` (the
     smallest key reachable) and ``kept`` (the row with that key). A null or
@@ -173,7 +175,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     of_center = shingles.select(F.col("node").alias("center"), F.col("shingles").alias("others"))
     stars = (members.where("node > center").select("center", "node").distinct()
              .join(shingles, "node").join(of_center, "center")
-             .where(_linked(F.col("shingles"), F.col("others"))).select("center", "node"))
+             .where(_linked(F.col("shingles"), F.col("others"), percent)).select("center", "node"))
     first = connected_components(stars, "center", "node").checkpoint()
 
     placed = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -188,7 +190,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
               .join(shingles, "node"))
-    more = blocks.groupBy("band", "i", "j").applyInPandas(joined_components, f"a {kind}, b {kind}")
+    more = blocks.groupBy("band", "i", "j").applyInPandas(lambda group: joined_components(group, percent), f"a {kind}, b {kind}")
     second = connected_components(more, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("merged"))
     final = (first.join(second, "component", "left")
              .select("node", F.coalesce("merged", "component").alias("component_id")))
@@ -201,12 +203,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay, one document of each group, with all their columns."""
-    gone = near_duplicates(docs, key, text).where(~F.col("kept")).select(F.col(key).alias("_gone")).distinct()
+    gone = near_duplicates(docs, key, text, percent).where(~F.col("kept")).select(F.col(key).alias("_gone")).distinct()
     return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(load(spark, data_dir, "documents"))
+    return near_duplicates(load(spark, data_dir, "documents"), percent=85)
