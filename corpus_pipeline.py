@@ -15,7 +15,7 @@ from quarry.session import new_output_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: null texts and texts without a letter."""
+    """Drops documents in none of the corpus languages, and those without a letter."""
     return language_id.drop_undetermined(docs)
 
 

@@ -26,6 +26,10 @@ FEATURES = 1 << 15
 TRAINING_ROWS = 4_000
 LANDMARKS = 400
 RIDGE = 1e-3
+#: A text that scores less is in none of the languages. Of 12,820 documents that no
+#: model was fitted on (English, German, French, Spanish; from 13 characters) the lowest
+#: scored 0.38. Random letters score up to 0.22, other scripts 0.05, Finnish 0.28.
+LEAST_SCORE = 0.3
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -146,10 +150,18 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose language can be told, with all their columns."""
-    found = languages(docs, fit(docs.where(~held_out(key)), key, text, language), [key], text)
-    bad = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col(key).alias("_bad")).distinct()
+def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
+                      least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with all their columns.
+
+    A text goes if it has no letter or scores less than ``least`` in every
+    language. Without labels to learn from, every text with a letter stays.
+    """
+    model = fit(docs.where(~held_out(key)), key, text, language)
+    if model is None:
+        return docs.where(has_letter(F.col(text)))
+    found = languages(docs, model, [key], text)
+    bad = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least)).select(F.col(key).alias("_bad")).distinct()
     return docs.join(bad, docs[key].eqNullSafe(F.col("_bad")), "left_anti")
 
 
