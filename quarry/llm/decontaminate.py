@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.exact_dedup import digest
 from quarry.llm.texts import byte_map, load, mixed, slices, word_hashes
 from quarry.session import ensure_checkpoint_dir
 
@@ -159,10 +160,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
                            f"`{key}` {kind}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without any benchmark window, with all their columns."""
-    bad = contamination(docs, benchmark, key, text).where("contaminated").select(F.col(key).alias("_bad")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(F.col("_bad")), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any benchmark window, with all their columns.
+    Rows are told apart by their text alone; no key is needed."""
+    texts = docs.select(digest(text).alias("_bad"), text)
+    bad = contamination(texts, benchmark, "_bad", text).where("contaminated").select("_bad").distinct()
+    return docs.join(bad, digest(docs[text]) == F.col("_bad"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.exact_dedup import digest
 from quarry.llm.texts import load, mixed, slices, utf8
 
 UNDETERMINED = "und"
@@ -156,13 +157,14 @@ def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     A text goes if it has no letter or scores less than ``least`` in every
     language. Without labels to learn from, every text with a letter stays.
+    Only the text decides, so null and repeated keys do no harm.
     """
     model = fit(docs.where(~held_out(key)), key, text, language)
     if model is None:
         return docs.where(has_letter(F.col(text)))
-    found = languages(docs, model, [key], text)
-    bad = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least)).select(F.col(key).alias("_bad")).distinct()
-    return docs.join(bad, docs[key].eqNullSafe(F.col("_bad")), "left_anti")
+    found = languages(docs.select(digest(text).alias("_bad"), text), model, ["_bad"], text)
+    bad = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least)).select("_bad").distinct()
+    return docs.join(bad, digest(docs[text]) == F.col("_bad"), "left_anti")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,11 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
+def _nodes(sets: list[np.ndarray]) -> pa.Array:
+    """A 64-bit name for every set, the same for equal sets."""
+    return pa.array(np.frombuffer(b"".join(hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets), np.int64))
+
+
 def _sketches(key: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches, text):
@@ -101,20 +106,19 @@ def _sketches(key: str, text: str):
             if len(filled):
                 bands[filled] = band_keys([sets[i] for i in filled])
             yield pa.RecordBatch.from_arrays([
-                part.column(key), pa.array(sizes),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                part.column(key), part.column("_source"), pa.array(sizes), _nodes(sets),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel())),
-            ], names=[key, "n_shingles", "digest", "bands"])
+            ], names=[key, "_source", "n_shingles", "node", "bands"])
     return run
 
 
-def _sets(key: str, text: str):
+def _sets(text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches, text):
+        for _, texts in slices(batches, text):
             sets = shingle_sets(texts)
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                part.column(key), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
+                _nodes(sets), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
                 names=["node", "shingles"])
     return run
 
@@ -147,31 +151,25 @@ def _linked(shingles_a: Column, shingles_b: Column, percent: int) -> Column:
     return 100 * common >= percent * (F.size(shingles_a) + F.size(shingles_b) - common)
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """Groups documents whose shingle sets are linked, directly or through others.
-    Two sets are linked if they share ``percent`` of their union or more.
-
-    One row per input row: the key, ``n_shingles``, ``component_id`` (the
-    smallest key reachable) and ``kept`` (the row with that key). A null or
-    empty text has no shingles and stands alone. A row with a null key takes the
-    component of the rows with its set, and stands alone without any. Rows that
-    repeat a key are placed each by its own text. An empty table gives no rows.
-    Other columns of ``docs`` are not read.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """The result of near_duplicates with ``_source``, a hash of each row's text."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(key, text)
+    docs = docs.select(key, text, F.xxhash64(text).alias("_source"))
     kind = dict(docs.dtypes)[key]
-    sketches = docs.mapInArrow(_sketches(key, text), f"`{key}` {kind}, n_shingles bigint, digest binary, bands array<bigint>").checkpoint()
-    sets = (sketches.where("n_shingles > 0").groupBy("digest")
-            .agg(F.min(key).alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-            .where("node IS NOT NULL"))
+    sketches = docs.mapInArrow(_sketches(key, text), f"`{key}` {kind}, _source bigint, n_shingles bigint, node bigint, bands array<bigint>").checkpoint()
+    row = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_source").alias("source"))
+    sets = (sketches.where("n_shingles > 0").groupBy("node")
+            .agg(F.min(row).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     entries = sets.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("center"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = entries.join(buckets, "band").checkpoint()
 
-    involved = members.select(F.col("node").alias("_node")).distinct()
-    shingles = (docs.join(involved, docs[key] == F.col("_node"), "left_semi")
-                .mapInArrow(_sets(key, text), f"node {kind}, shingles array<bigint>").checkpoint())
+    involved = (sets.join(members.select("node").distinct(), "node", "left_semi")
+                .select(F.col("first.key").alias("_key"), F.col("first.source").alias("_text")))
+    chosen = docs.join(involved, docs[key].eqNullSafe(F.col("_key")) & (docs["_source"] == F.col("_text")), "left_semi")
+    if not sketches.groupBy(key, "_source").count().where("count > 1").isEmpty():
+        chosen = chosen.dropDuplicates([key, "_source"])
+    shingles = chosen.mapInArrow(_sets(text), "node bigint, shingles array<bigint>").checkpoint()
     of_center = shingles.select(F.col("node").alias("center"), F.col("shingles").alias("others"))
     stars = (members.where("node > center").select("center", "node").distinct()
              .join(shingles, "node").join(of_center, "center")
@@ -190,23 +188,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "component")
               .join(shingles, "node"))
-    more = blocks.groupBy("band", "i", "j").applyInPandas(lambda group: joined_components(group, percent), f"a {kind}, b {kind}")
+    more = blocks.groupBy("band", "i", "j").applyInPandas(lambda group: joined_components(group, percent), "a bigint, b bigint")
     second = connected_components(more, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("merged"))
     final = (first.join(second, "component", "left")
-             .select("node", F.coalesce("merged", "component").alias("component_id")))
+             .select("node", F.coalesce("merged", "component").alias("component")))
     final = final.union(second.join(first.select(F.col("node").alias("component")), "component", "left_anti"))
 
-    named = sets.select("digest", "node").join(final, "node", "left").select("digest", F.coalesce("component_id", "node").alias("component_id"))
-    return (sketches.select(key, "n_shingles", "digest").join(named, "digest", "left")
-            .select(key, "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component_id", key)).otherwise(F.col(key)).alias("component_id"))
-            .withColumn("kept", F.col(key).eqNullSafe(F.col("component_id"))))
+    named = sets.select("node", "first").join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    stays = named.groupBy("component").agg(F.min("first").alias("stays"))
+    named = named.join(stays, "component").select("node", "stays")
+    alone = F.col("n_shingles") == 0
+    return (sketches.select(key, "_source", "n_shingles", "node").join(named, "node", "left")
+            .select(key, "_source", "n_shingles", F.when(alone, F.col(key)).otherwise(F.col("stays.key")).alias("component_id"),
+                    (alone | F.col(key).eqNullSafe(F.col("stays.key")) & (F.col("_source") == F.col("stays.source"))).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """Groups documents whose shingle sets are linked, directly or through others.
+    Two sets are linked if they share ``percent`` of their union or more.
+
+    One row per input row: the key, ``n_shingles``, ``component_id`` (the
+    smallest key reachable) and ``kept`` (the row with that key). A null or
+    empty text has no shingles and stands alone. Null keys come after all
+    others, so a group has a null ``component_id`` only if all its keys are
+    null. Rows that repeat a key are placed each by its own text, and one text
+    of a group is kept; rows that repeat a key together with its text share
+    their decision. An empty table gives no rows. Other columns of ``docs`` are
+    not read.
+    """
+    return _grouped(docs, key, text, percent).drop("_source")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay, one document of each group, with all their columns."""
-    gone = near_duplicates(docs, key, text, percent).where(~F.col("kept")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
+    gone = _grouped(docs, key, text, percent).where(~F.col("kept")).select(F.col(key).alias("_gone"), F.col("_source").alias("_text")).distinct()
+    return docs.join(gone, docs[key].eqNullSafe(F.col("_gone")) & (F.xxhash64(docs[text]) == F.col("_text")), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
