@@ -9,8 +9,8 @@ confirmed on their full sets.
 Documents with equal sets go on as one. In every bucket each member is first
 compared with the smallest, which settles most groups with one comparison per
 member. Buckets whose members still lie in several components are then compared
-in full, in blocks of bounded size. A block reports which components it joins,
-never its pairs.
+in full, in blocks of bounded size, by documents and by shingles. A block reports
+which components it joins, never its pairs.
 
 With 24 bands of 5 coordinates, two documents with a similarity of 0.85 share no
 bucket in fewer than one case in a million; at 0.80 it is 7 in 100,000.
@@ -36,6 +36,7 @@ WIDTH = 5
 PERCENT = 85
 BANDS, ROWS = 24, 5
 BLOCK_SHINGLES = 1_000_000
+BLOCK_MEMBERS = 2_000
 WORDS = byte_map([0x20, *range(0x09, 0x0E)])
 
 
@@ -124,7 +125,7 @@ def _sets(text: str):
 
 
 def joined_components(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The pairs of components between which a block holds a link."""
+    """Pairs of components that a block joins, at most one for each document."""
     sets = group["shingles"].to_list()
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -140,10 +141,25 @@ def joined_components(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
-    left, right = np.nonzero(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+    linked = np.empty(common.shape, bool)
+    for low in range(0, len(sets), 256):
+        part = common[low:low + 256].astype(np.float64)
+        linked[low:low + 256] = 100 * part >= percent * (sizes[low:low + 256, None] + sizes - part)
+    first, new = np.arange(len(sets)), np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        reached = np.array([start] if new[start] else [], np.int64)
+        while len(reached):
+            first[reached], new[reached] = start, False
+            reached = np.flatnonzero(linked[reached].any(0) & new)
     component = group["component"].to_numpy()
-    links = pd.DataFrame({"a": component[left], "b": component[right]})
-    return links[links.a < links.b].drop_duplicates()
+    links = pd.DataFrame({"a": component[first], "b": component})
+    return links[links.a != links.b].drop_duplicates()
+
+
+def block_count(shingles: Column, members: Column) -> Column:
+    """Into how many parts a bucket is cut. Any two parts meet in one task, which
+    holds their shingles and a matrix of their documents."""
+    return F.ceil(F.greatest(shingles / BLOCK_SHINGLES, members / BLOCK_MEMBERS)).cast("int")
 
 
 def _linked(shingles_a: Column, shingles_b: Column, percent: int) -> Column:
@@ -182,7 +198,7 @@ def _grouped(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
                       F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("n > 2 AND low < high")
                  .groupBy("n", "same", "total").agg(F.min("band").alias("band"))
-                 .select("band", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int").alias("blocks")))
+                 .select("band", block_count(F.col("total"), F.col("n")).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     blocks = (placed.select("band", "node", "component").join(unsettled, "band").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
