@@ -15,9 +15,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count, pairwise
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from quarry.llm.bpe import SPLIT
 from quarry.llm.texts import load, slices
 from quarry.session import ensure_checkpoint_dir
 
+#: Windows that a worker remembers.
 REMEMBERED = 250_000
 
 
@@ -76,58 +78,61 @@ class PieceCoder:
         return self.coder.encode(text)
 
 
-class Aligner:
-    """Aligns the token ids that two coders make of a text."""
+class Aligner(dict):
+    """Aligns the token ids that two coders make of a text. Holds the windows that
+    it has aligned: pairs of id tuples with their groups and links."""
 
     def __init__(self, first: ByteLevelCoder, second: PieceCoder):
+        super().__init__()
         self.coders = first, second
         self.lengths = [list(map(len, x.tokens)) for x in self.coders]
         self.sizes = [np.array(x, np.int64) for x in self.lengths]
         self.pair = np.dtype(np.uint32 if np.prod([len(x) for x in self.lengths]) < 1 << 32 else np.uint64)
         self.spaced = [np.array([token[:1] == b" " for token in x.tokens]) for x in self.coders]
-        self.windows: dict[tuple, tuple[int, str, bytes]] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, str, bytes]:
-        """The number of groups of a window, the groups as text, and the linked pairs."""
-        ends = dict(zip(accumulate(map(self.lengths[1].__getitem__, b)), count(1)))
+        self.names = [list(map(b"%d".__mod__, range(len(x)))) for x in self.lengths]
+
+    def __missing__(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[bytes, bytes]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        aligned = self.window(ids)
+        if len(ids[0]) + len(ids[1]) <= 64:
+            self[ids] = aligned
+        return aligned
+
+    def window(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[bytes, bytes]:
+        """The groups of a window as text, and its linked pairs."""
+        a, b = ids
+        a_lengths, b_lengths = self.lengths
+        a_names, b_names = self.names
+        ends = dict(zip(accumulate([b_lengths[x] for x in b]), count(1)))
         groups, pairs, i, j, end = [], [], 0, 0, 0
         for k, token in enumerate(a, 1):
-            end += self.lengths[0][token]
+            end += a_lengths[token]
             if m := ends.get(end):
-                groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-                pairs.append(token * len(self.lengths[1]) + b[m - 1])
+                groups.append(b",".join([a_names[x] for x in a[i:k]]) + b"|" + b",".join([b_names[x] for x in b[j:m]]))
+                pairs.append(token * len(b_lengths) + b[m - 1])
                 i, j = k, m
-        return len(groups), ";".join(groups), np.array(pairs, self.pair).tobytes()
+        return b";".join(groups), array(self.pair.char, pairs).tobytes()
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Token counts of both, number of groups, digest of the groups, linked pairs."""
-        a, b = (coder.encode(text) for coder in self.coders) if text else ([], [])
+        a, b = (tuple(coder.encode(text)) for coder in self.coders) if text else ((), ())
         whole = (" " + text).encode()
         if not text or any(b"".join(map(coder.tokens.__getitem__, ids)) != whole for coder, ids in zip(self.coders, (a, b))):
             return 0, 0, 0, "", b""
-        shared = np.zeros((2, len(whole)), bool)
-        begins = []
+        begins, shared = [], np.zeros((2, len(whole)), bool)
         for side, (ids, sizes, spaced) in enumerate(zip((a, b), self.sizes, self.spaced)):
-            ids = np.array(ids)
+            ids = np.fromiter(ids, np.int64, len(ids))
             size = sizes[ids]
             begins.append(np.cumsum(size) - size)
             shared[side, begins[-1][spaced[ids]]] = True
         anchors = shared.all(0)
         anchors[0] = True
-        cuts = [[*np.flatnonzero(anchors[x]).tolist(), len(x)] for x in begins]
-        found = []
-        for (i, k), (j, m) in zip(*map(pairwise, cuts)):
-            ids = tuple(a[i:k]), tuple(b[j:m])
-            known = self.windows.get(ids)
-            if known is None:
-                if len(self.windows) >= REMEMBERED:
-                    self.windows.clear()
-                known = self.window(*ids)
-                if k - i + m - j <= 64:
-                    self.windows[ids] = known
-            found.append(known)
-        n_groups, groups, pairs = zip(*found)
-        return len(a), len(b), sum(n_groups), hashlib.sha256(";".join(groups).encode()).hexdigest(), b"".join(pairs)
+        i, j = (np.flatnonzero(anchors[x]).tolist() for x in begins)
+        windows = [(a[start:stop], b[begin:end]) for start, stop, begin, end in zip(i, [*i[1:], len(a)], j, [*j[1:], len(b)])]
+        groups, pairs = zip(*map(self.__getitem__, windows))
+        linked = b"".join(pairs)
+        return len(a), len(b), len(linked) // self.pair.itemsize, hashlib.sha256(b";".join(groups)).hexdigest(), linked
 
 
 @lru_cache(maxsize=2)
