@@ -17,12 +17,13 @@ WALKED = 5_000
 def _walk(weights: list[str]):
     """Sums up the few elements that are left, from the end of the list to its beginning."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(parts)
-        rows = rows.set_index("id")
-        order, at = [], rows.index[rows["previous"].isna()]
+        rows = [part for part in parts if len(part)]
+        if not rows:
+            return
+        rows = pd.concat(rows).set_index("id")
         followers = rows["next"].to_dict()
-        at = at[0] if len(at) else None
-        while at is not None and not pd.isna(at):
+        order, at = [], rows.index[rows["previous"].isna()][0]
+        while not pd.isna(at):
             order.append(int(at))
             at = followers[int(at)]
         yield rows.loc[order[::-1], weights].cumsum().reset_index()
