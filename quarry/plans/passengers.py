@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.names import extract_title, normalise_title, prefix
 from quarry.operators import encode, impute, profile, split, stats
+from quarry.sources.delimited import load_delimited
 from quarry.sources.tables import SCHEMAS, read_table
 
 # Deck rules for passengers without a cabin: (class, port) -> fare bands
@@ -51,6 +52,13 @@ def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers")
 
 
+def load_passenger_files(spark: SparkSession, train: str, test: str, out: str) -> DataFrame:
+    """One typed table, written under ``out``, of the comma-separated files with
+    labelled ('train') and unlabelled ('test') passengers. Records that can't be
+    read are set aside in the same folder."""
+    return load_delimited(spark, {"train": train, "test": test}, SCHEMAS["passengers"], "passenger_id", out)[0]
+
+
 # ---------------------------------------------------------------- feature steps
 
 def fill_port_fare(df: DataFrame) -> DataFrame:

@@ -113,29 +113,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             sep: str = ",", multiline: bool = False) -> DataFrame:
-    """Headered delimited text; empty cells are missing.
-
-    ``multiline`` handles quoted line breaks but stops Spark from splitting a
-    file across tasks, so it is off unless asked for. Malformed lines keep
-    their text in ``_corrupt_record`` instead of failing the read.
-    """
-    schema_with_corrupt = T.StructType(
-        list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    return (spark.read.schema(schema_with_corrupt)
-            .option("header", True).option("sep", sep)
-            .option("escape", '"').option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .csv(path))
-
-
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Tab-separated corpus file."""
-    return read_csv(spark, path, schema, sep="\t")
-
-
 def write_predictions(df: DataFrame, id_col: str, pred_col: str, path: str,
                       out_names: tuple[str, str] | None = None) -> str:
     """Write a headered CSV of id and integer class, without an index column."""

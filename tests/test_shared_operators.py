@@ -58,16 +58,6 @@ def test_counts_of_several_groupings(spark):
         ("a", "x", None, 2), ("a", "y", None, 1), ("b,a", "1", "x", 1), ("b,a", None, "x", 1), ("b,a", "1", "y", 1)]))
 
 
-def test_delimited_files(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('id,name,age\n1,"Lee, ""Al""",3.5\n2,,\nx,Bo,1\n', encoding="utf-8")
-    (tmp_path / "in.tsv").write_text("id\tname\tage\n7\ta,b\t1\n", encoding="utf-8")
-    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("age", T.DoubleType())])
-    rows = tables.read_csv(spark, str(tmp_path / "in.csv"), schema).collect()
-    assert [tuple(r)[:3] for r in rows] == [(1, 'Lee, "Al"', 3.5), (2, None, None), (None, "Bo", 1.0)]
-    assert [r._corrupt_record for r in rows] == [None, None, "x,Bo,1"]
-    assert tuple(tables.read_tsv(spark, str(tmp_path / "in.tsv"), schema).first())[:3] == (7, "a,b", 1.0)
-
-
 @pytest.fixture(scope="module")
 def two_classes(spark):
     rng = np.random.default_rng(4)
