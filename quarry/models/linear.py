@@ -282,3 +282,14 @@ def predict(windows: DataFrame, params: DataFrame, keys: list[str]) -> DataFrame
     for m in range(P):
         pred = pred + F.col(WS[m]) * F.col(XS[m])
     return windows.join(params, on=keys).withColumn("pred", pred)
+
+
+def forecast_ahead(starts: DataFrame, params: DataFrame, keys: list[str], steps: int) -> DataFrame:
+    """``starts`` (the latest lags of a series as x0.., oldest first) with
+    ``forecasts``: the next ``steps`` values. Each forecast is the newest lag of
+    the next one. Starts of series without parameters are left out."""
+    value = lambda past: sum((F.col(w) * F.element_at(past, m - P) for m, w in enumerate(WS)), F.col("b"))
+    known = F.array(*XS)
+    line = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), known, lambda past, _: F.concat(past, F.array(value(past))))
+    return (starts.join(params.select(*keys, "b", *WS), on=keys)
+            .withColumn("forecasts", F.slice(line, P + 1, steps)).drop("b", *WS))

@@ -28,6 +28,7 @@ def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sheets(spark, table_path(data_dir, "air_sheets"))
 
 
+DAY_HOURS = 24
 # Measures in degrees of a circle.
 DIRECTIONS = ["WD_HR", "WIND_DIREC"]
 
@@ -246,6 +247,52 @@ def pm25_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
         "station", "b", *linear.WS, "train_mse", "test_mse")
 
 
+def latest_lags(series: DataFrame) -> DataFrame:
+    """The last six hours in a row of each station that all have a value, as
+    x0.. (oldest first), and the time of the newest."""
+    order = Window.partitionBy("station").orderBy("ts")
+    lags = [F.lag("value", linear.P - 1 - m).over(order).alias(x) for m, x in enumerate(linear.XS)]
+    rows = series.select("station", "ts", *lags, F.lag("ts", linear.P - 1).over(order).alias("first")).dropna(subset=linear.XS)
+    unbroken = F.unix_seconds("ts") - F.unix_seconds("first") == 3600 * (linear.P - 1)
+    return rows.where(unbroken).groupBy("station").agg(F.max(F.struct("ts", *linear.XS)).alias("last")).select("station", "last.*")
+
+
+def pm25_day_ahead_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 of each station for the 24 hours after its latest readings. The
+    coefficients and the forecasts are written as tables."""
+    out = new_output_dir(spark, "pm25_day_ahead")
+    recent = sheets(spark, data_dir).where(F.col("day") >= F.lit(first_split_day()))
+    pm25_repaired(recent).write.parquet(f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    linear.least_squares(_train(lag_windows(series, SPLIT_SERIES, "ts", "value")), SERIES).write.parquet(f"{out}/coefficients")
+    ahead = linear.forecast_ahead(latest_lags(series), spark.read.parquet(f"{out}/coefficients"), SERIES, DAY_HOURS)
+    hours = ahead.select("station", "ts", F.posexplode("forecasts").alias("step", "forecast"))
+    hours.select("station", (F.col("step") + 1).alias("ahead"), F.timestamp_seconds(F.unix_seconds("ts") + 3600 * (F.col("step") + 1)).alias("ts"),
+                 "forecast").write.parquet(f"{out}/forecasts")
+    return spark.read.parquet(f"{out}/forecasts")
+
+
+def pm25_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the day-ahead forecast at each of its hours, from every six hours
+    of December that were all measured, beside the error of repeating the last reading."""
+    out = new_output_dir(spark, "pm25_backtest")
+    sheet_rows = sheets(spark, data_dir).where(F.col("day") >= F.lit(first_split_day()))
+    params = linear.least_squares(_train(pm25_windows(sheet_rows)), SERIES)
+    order = Window.partitionBy("station").orderBy("ts")
+    measured = pm25_series(sheet_rows).select(
+        "station", "ts", *(F.lag("value", linear.P - 1 - m).over(order).alias(x) for m, x in enumerate(linear.XS)),
+        F.array(*(F.lead("value", step).over(order) for step in range(1, DAY_HOURS + 1))).alias("later"))
+    starts = measured.where(F.col("ts") >= F.lit(FORECAST_SPLITS[1][1])).dropna(subset=linear.XS)
+    pairs = F.posexplode(F.arrays_zip("forecasts", "later")).alias("step", "pair")
+    hours = (linear.forecast_ahead(starts, params, SERIES, DAY_HOURS).select("station", F.col(linear.XS[-1]).alias("last"), pairs)
+             .where("pair.later IS NOT NULL"))
+    error, naive = F.col("pair.forecasts") - F.col("pair.later"), F.col("last") - F.col("pair.later")
+    (hours.groupBy("station", (F.col("step") + 1).alias("ahead"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(naive)).alias("naive_mae"))
+        .write.parquet(f"{out}/errors"))
+    return spark.read.parquet(f"{out}/errors")
+
+
 def pm25_forest_forecast(spark: SparkSession, data_dir: str, num_trees: int = 60,
                          max_depth: int = 8, seed: int = 7) -> DataFrame:
     """One random forest over all stations' training windows, features the

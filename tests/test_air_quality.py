@@ -123,3 +123,62 @@ def test_forest_beats_mean_forecast(spark, data_root):
         F.avg((F.col("y") - F.col("pred")) ** 2).alias("mse")).collect()
     base = {r.station: r.mse for r in aq.pm25_mean_forecast_error(spark, data_dir).where("split = 'test'").collect()}
     assert forest and all(r.mse <= 1.1 * base[r.station] for r in forest)
+
+
+def _series(rows) -> dict:
+    found = {}
+    for r in sorted(rows, key=lambda r: r.ts):
+        found.setdefault(r.station, {})[r.ts] = r.value
+    return found
+
+
+def _next_day(lags: list[float], c) -> list[float]:
+    line = list(lags)
+    for _ in range(24):
+        line.append(c.b + sum(w * x for w, x in zip((c.w0, c.w1, c.w2, c.w3, c.w4, c.w5), line[-6:])))
+    return line[6:]
+
+
+HOUR = dt.timedelta(hours=1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_day_ahead_equals_plain_loop(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    coefficients = {r.station: r for r in aq.pm25_least_squares(spark, data_dir).collect()}
+    expected = {}
+    for station, values in _series(aq.pm25_repair_halving(spark, data_dir).collect()).items():
+        ends = [t for t in values if all(values.get(t - k * HOUR) is not None for k in range(6))]
+        if ends and station in coefficients:
+            last = max(ends)
+            for k, x in enumerate(_next_day([values[last - k * HOUR] for k in range(5, -1, -1)], coefficients[station]), 1):
+                expected[station, k, last + k * HOUR] = x
+    got = {(r.station, r.ahead, r.ts): r.forecast for r in aq.pm25_day_ahead_job(spark, data_dir).collect()}
+    assert got == pytest.approx(expected) and got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backtest_equals_plain_loop(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    coefficients = {r.station: r for r in aq.pm25_least_squares(spark, data_dir).collect()}
+    errors = {}
+    for station, values in _series(aq.pm25_hourly(spark, data_dir).collect()).items():
+        for t in values:
+            lags = [values.get(t - k * HOUR) for k in range(5, -1, -1)]
+            if station in coefficients and t >= dt.datetime(2018, 12, 1) and None not in lags:
+                for k, x in enumerate(_next_day(lags, coefficients[station]), 1):
+                    if (real := values.get(t + k * HOUR)) is not None:
+                        errors.setdefault((station, k), []).append((x - real, lags[-1] - real))
+    expected = {key: (len(e), np.mean([abs(a) for a, _ in e]), np.sqrt(np.mean([a * a for a, _ in e])), np.mean([abs(b) for _, b in e])) for key, e in errors.items()}
+    got = {(r.station, r.ahead): (r.n, r.mae, r.rmse, r.naive_mae) for r in aq.pm25_backtest_job(spark, data_dir).collect()}
+    assert got.keys() == expected.keys() and got
+    for key in got:
+        assert got[key] == pytest.approx(expected[key])
+
+
+def test_latest_lags_skip_gaps(spark):
+    start = dt.datetime(2018, 11, 30, 20)
+    values = {"a": [1, 2, 3, 4, 5, 6, 7, None, 9, 10], "b": [1, 2, 3, None, 5, 6, 7, 8], "c": [1, 2, 3, "absent", 4, 5, 6, 7]}
+    rows = [(s, start + i * HOUR, None if v is None else float(v)) for s, line in values.items() for i, v in enumerate(line) if v != "absent"]
+    found = aq.latest_lags(spark.createDataFrame(rows, "station string, ts timestamp, value double")).collect()
+    assert [tuple(r) for r in found] == [("a", start + 6 * HOUR, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)]
