@@ -42,7 +42,7 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", day.cast("string"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -78,10 +78,10 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
     quarantine folder in the batch's staging folder."""
     staged = f"{staging_root}/{batch_id}"
     counts_path = f"{staged}/_counts"
-    if not _exists(spark, f"{staged}/complete"):
+    if not path_exists(spark, f"{staged}/complete"):
         incoming = long_readings(batch_sheets)
         incoming_days = _with_day(incoming).cache()
-        if not _exists(spark, table_path):
+        if not path_exists(spark, table_path):
             old = spark.createDataFrame([], incoming_days.schema)
         else:
             touched = F.broadcast(incoming_days.select(*PARTITIONS).distinct())
@@ -101,7 +101,7 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
         quarantine_rows(batch_sheets).write.mode("overwrite").parquet(f"{staged}/quarantine")
         incoming_days.unpersist()
         spark.range(0).write.mode("overwrite").parquet(f"{staged}/complete")
-    if not _exists(spark, f"{staged}/applied"):
+    if not path_exists(spark, f"{staged}/applied"):
         merged = spark.read.schema(_with_day(long_readings(batch_sheets)).schema).parquet(f"{staged}/merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS).parquet(table_path))
