@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact_dedup import digest
-from quarry.llm.texts import load, mixed, slices, utf8
+from quarry.llm.texts import keep_rows, load, mixed, slices, utf8
 
 UNDETERMINED = "und"
 NGRAMS = (1, 2, 3, 4)
@@ -27,10 +26,11 @@ FEATURES = 1 << 15
 TRAINING_ROWS = 4_000
 LANDMARKS = 400
 RIDGE = 1e-3
-#: A text that scores less is in none of the languages. Of 12,820 documents that no
-#: model was fitted on (English, German, French, Spanish; from 13 characters) the lowest
-#: scored 0.38. Random letters score up to 0.22, other scripts 0.05, Finnish 0.28.
-LEAST_SCORE = 0.3
+#: A text of LONG letters that scores less is in none of the languages. Pieces of that
+#: length of plain English, French and German prose unlike the training texts score
+#: 0.31 or more, of Finnish and Polish up to 0.25, random letters up to 0.23. Shorter
+#: texts score less in every language and need less: the bound falls with the square root of the length.
+LEAST_SCORE, LONG = 0.25, 300
 
 
 def presence(texts: pa.Array) -> np.ndarray:
@@ -155,16 +155,21 @@ def drop_undetermined(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       least: float = LEAST_SCORE) -> DataFrame:
     """The rows of ``docs`` whose language can be told, with all their columns.
 
-    A text goes if it has no letter or scores less than ``least`` in every
-    language. Without labels to learn from, every text with a letter stays.
-    Only the text decides, so null and repeated keys do no harm.
+    A text goes if it has no letter or scores too little in every language for
+    its number of letters: ``least`` from LONG letters on, less for shorter
+    texts. Without labels to learn from, every text with a letter stays. Only the
+    text decides, so null and repeated keys do no harm. An empty table stays empty.
     """
     model = fit(docs.where(~held_out(key)), key, text, language)
     if model is None:
         return docs.where(has_letter(F.col(text)))
-    found = languages(docs.select(digest(text).alias("_bad"), text), model, ["_bad"], text)
-    bad = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least)).select("_bad").distinct()
-    return docs.join(bad, digest(docs[text]) == F.col("_bad"), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # FEATURES weights a language
+
+    def told(texts: pa.Array) -> np.ndarray:
+        letters = pc.utf8_length(pc.replace_substring_regex(texts, r"\PL+", "")).to_numpy(zero_copy_only=False)
+        return (letters > 0) & (shared.value.score(texts)[1] >= least * np.sqrt(np.minimum(letters / LONG, 1)))
+
+    return keep_rows(docs, told, text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

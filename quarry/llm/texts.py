@@ -6,7 +6,7 @@ used here are ASCII, so they never cut a multi-byte character.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +40,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             start = stop
 
 
+def keep_rows(docs: DataFrame, stays: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose texts ``stays`` marks, with all their columns.
+    Every row is decided where it is read; nothing is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in slices(batches, text):
+            yield part.filter(pa.array(stays(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, one after the other, and where each text starts;
     the last entry is the end."""
