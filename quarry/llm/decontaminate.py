@@ -13,45 +13,61 @@ stretch of positions, and the cursors move together.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.exact_dedup import digest
-from quarry.llm.texts import byte_map, load, mixed, slices, word_hashes
+from quarry.llm.texts import byte_map, keep_rows, load, mixed, rolled, slices, word_hashes
 from quarry.session import ensure_checkpoint_dir
 
 WINDOW = 10
 STRETCH = 256
 #: Characters of benchmark text that are searched for in one pass and held by every worker.
-PASS_CHARS = 16 << 20
+PASS_CHARS = 8 << 20
 WORDS = byte_map([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 
 class Patterns:
-    """Equally long word patterns with their shift table and suffix buckets."""
+    """Equally long word patterns with their shift table and suffix buckets.
 
-    def __init__(self, patterns: dict[tuple[int, ...], set[str]], length: int):
-        self.length, self.block = length, min(2, length)
-        rows = np.array(list(patterns), np.uint64).reshape(-1, length)
-        self.bits = np.uint64(64 - min(20, max(10, int(rows.size).bit_length() + 3)))
-        self.shift = np.full(1 << int(np.uint64(64) - self.bits), length - self.block + 1, np.int64)
+    ``words`` holds the hashed words of all items; a pattern is the place where it
+    begins. ``starts`` and ``owners`` are the places of all windows and the items they belong to.
+    """
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int):
+        self.length, self.block, self.words = length, min(2, length), words
+        same = rolled(words, starts, length)
+        order = np.lexsort((owners, same))
+        same, starts, owners = same[order], starts[order], owners[order]
+        new = np.append(True, same[1:] != same[:-1])
+        once = new | np.append(True, owners[1:] != owners[:-1])
+        at, n_owners = starts[new], np.bincount(np.cumsum(new)[once] - 1)
+        self.bits = np.uint64(64 - min(22, max(10, int(len(at) * length).bit_length() + 3)))
+        self.shift = np.full(1 << int(np.uint64(64) - self.bits), length - self.block + 1, np.int8)
         for end in range(self.block, length + 1):
-            np.minimum.at(self.shift, self.place(rows, end - 1), length - end)
-        suffix = self.place(rows, length - 1)
+            np.minimum.at(self.shift, self.place(words, at + end - 1), np.int8(length - end))
+        suffix = self.place(words, at + length - 1)
         order = np.argsort(suffix, kind="stable")
-        self.rows, self.items = rows[order], [sorted(list(patterns.values())[i]) for i in order]
-        self.bucket = np.searchsorted(suffix[order], np.arange(len(self.shift) + 1))
-
-    def place(self, words: np.ndarray, last: int | np.ndarray) -> np.ndarray:
+        self.at = at[order]
+        self.bucket = np.searchsorted(suffix[order], np.arange(len(self.shift) + 1)).astype(np.int32)
+        self.owners = owners[once]  # in the order of the windows before sorting by suffix
+        begins = np.cumsum(n_owners) - n_owners
+        self.owned = np.stack([begins, begins + n_owners], axis=1)[order]
+
+    def items(self, pattern: int) -> list[int]:
+        """The numbers of the items that have a pattern."""
+        begin, end = self.owned[pattern]
+        return self.owners[begin:end].tolist()
+
+    def place(self, words: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The table entry of the block that ends with the word ``last``."""
-        at = words[..., last]
+        at = words[last]
         if self.block == 2:
-            at = at + words[..., last - 1] * np.uint64(0x9E3779B97F4A7C15)
+            at = at + words[last - 1] * np.uint64(0x9E3779B97F4A7C15)
         return (mixed(at) >> self.bits).astype(np.int64)
 
     def find(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,9 +84,9 @@ class Patterns:
             hit = np.flatnonzero(step == 0)
             last, low, high = at[hit], self.bucket[place[hit]], self.bucket[place[hit] + 1]
             while len(last):
-                same = self.rows[low, 0] == words[last - self.length + 1]
-                for i in range(1, self.length):
-                    same &= self.rows[low, i] == words[last - self.length + 1 + i]
+                same = np.ones(len(last), bool)
+                for i in range(self.length):
+                    same &= self.words[self.at[low] + i] == words[last - self.length + 1 + i]
                 found.append(last[same] - self.length + 1)
                 pattern.append(low[same])
                 low = low + 1
@@ -82,18 +98,30 @@ class Patterns:
         return (np.concatenate(found), np.concatenate(pattern)) if found else (np.empty(0, np.int64),) * 2
 
 
-def compiled(items: list[tuple[str, str]]) -> list[Patterns]:
+class Benchmark:
     """Search tables for the windows of (item id, text) rows, by pattern length."""
-    hashes, starts = word_hashes(pa.array([text for _, text in items], pa.string()), WORDS)
-    windows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for (item, _), a, b in zip(items, starts, starts[1:]):
-        length = min(WINDOW, b - a)
-        for i in range(a, b - length + 1) if length else ():
-            windows[length][tuple(hashes[i:i + length].tolist())].add(item)
-    return [Patterns(patterns, int(length)) for length, patterns in sorted(windows.items())]
 
+    def __init__(self, items: list[tuple[str, str]]):
+        self.names = [name for name, _ in items]
+        words, starts = word_hashes(pa.array([text for _, text in items], pa.string()), WORDS)
+        n_words = np.diff(starts)
+        n_windows = np.where(n_words > 0, np.maximum(n_words - WINDOW, 0) + 1, 0)
+        owners = np.repeat(np.arange(len(items)), n_windows)
+        first = starts[owners] + np.arange(len(owners)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+        lengths = np.minimum(n_words, WINDOW)[owners]
+        self.tables = [Patterns(words, first[lengths == n], owners[lengths == n], int(n)) for n in np.unique(lengths)]
 
-def _pass(tables, key: str, text: str, last: bool):
+
+def _passes(benchmark: DataFrame, item: str, text: str, pass_chars: int) -> Iterator[tuple[int, Broadcast]]:
+    """The benchmark in parts of about ``pass_chars`` characters, the last one numbered 0."""
+    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.coalesce(text, F.lit("")).alias("text"))
+    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // pass_chars
+    for i in reversed(range(passes)):
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).collect()  # at most about pass_chars
+        yield i, benchmark.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in own]))
+
+
+def _pass(benchmark: Broadcast, key: str, text: str, last: bool):
     """One search pass. Covered stretches and items of earlier passes come with
     the rows; the last pass turns all of them into the result."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,12 +131,12 @@ def _pass(tables, key: str, text: str, last: bool):
             items: list[set[str]] = [set(x) for x in part.column("items").to_pylist()]
             for doc, runs in enumerate(part.column("covered").to_pylist()):
                 hits[doc] += zip(runs[::2], runs[1::2])
-            for table in tables.value:
+            for table in benchmark.value.tables:
                 at, pattern = table.find(words, starts)
                 docs = np.searchsorted(starts, at, side="right") - 1
                 for doc, first, p in zip(docs.tolist(), (at - starts[docs]).tolist(), pattern.tolist()):
                     hits[doc].append((first, first + table.length))
-                    items[doc].update(table.items[p])
+                    items[doc].update(benchmark.value.names[i] for i in table.items(p))
             covered = []
             for runs in hits:
                 joined: list[int] = []
@@ -146,26 +174,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     what every worker holds stays bounded.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.coalesce(item_text, F.lit("")).alias("text"))
-    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // pass_chars
     kind = dict(docs.dtypes)[key]
     rows = docs.select(F.col(key), F.col(text), F.lit(None).cast("array<bigint>").alias("covered"), F.lit(None).cast("array<string>").alias("items"))
     rows = rows.withColumns({"covered": F.coalesce("covered", F.array().cast("array<bigint>")), "items": F.coalesce("items", F.array().cast("array<string>"))})
-    for i in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i).collect()  # at most about pass_chars
-        tables = docs.sparkSession.sparkContext.broadcast(compiled([tuple(r) for r in own]))
-        if i < passes - 1:
-            rows = rows.mapInArrow(_pass(tables, key, text, False), rows.schema).checkpoint()
-    return rows.mapInArrow(_pass(tables, key, text, True),
+    for left, part in _passes(benchmark, item, item_text, pass_chars):
+        if left:
+            rows = rows.mapInArrow(_pass(part, key, text, False), rows.schema).checkpoint()
+    return rows.mapInArrow(_pass(part, key, text, True),
                            f"`{key}` {kind}, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", pass_chars: int = PASS_CHARS) -> DataFrame:
     """The rows of ``docs`` without any benchmark window, with all their columns.
-    Rows are told apart by their text alone; no key is needed."""
-    texts = docs.select(digest(text).alias("_bad"), text)
-    bad = contamination(texts, benchmark, "_bad", text).where("contaminated").select("_bad").distinct()
-    return docs.join(bad, digest(docs[text]) == F.col("_bad"), "left_anti")
+    Only the text decides; a null or empty one stays."""
+    def clean(part: Broadcast):
+        def stays(texts: pa.Array) -> np.ndarray:
+            words, starts = word_hashes(texts, WORDS)
+            free = np.ones(len(texts), bool)
+            for table in part.value.tables:
+                free[np.searchsorted(starts, table.find(words, starts)[0], side="right") - 1] = False
+            return free
+        return stays
+
+    for _, part in _passes(benchmark, "item_id", "text", pass_chars):
+        docs = keep_rows(docs, clean(part), text)
+    return docs
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
