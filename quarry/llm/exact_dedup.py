@@ -28,14 +28,19 @@ class DigestIndex:
     """The known texts: ``text_sha256``, ``keep_id`` and ``group_size``, one row each.
 
     ``path`` names the folder of the table's files; it must be reachable by all
-    executors. A table that exists under ``name`` is used as it is.
+    executors. The files are the index: a session whose catalog doesn't know
+    ``name`` enters the table for the files that are there. ``buckets`` must stay the same.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = INDEX_BUCKETS):
         self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
 
-    def table(self) -> DataFrame | None:
-        return self.spark.table(self.name) if self.spark.catalog.tableExists(self.name) else None
+    def table(self, key_type: str = "bigint") -> DataFrame:
+        """The index as it stands; an empty one if nothing was entered yet."""
+        folder = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} (text_sha256 STRING, keep_id {key_type}, group_size BIGINT) USING parquet "
+                       f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.buckets} BUCKETS LOCATION '{folder}'")
+        return self.spark.table(self.name)
 
     def add(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Appends the texts that the index lacks, and returns the index.
@@ -49,10 +54,9 @@ class DigestIndex:
         new = (docs.select(F.col(key).alias("_id"), digest(text).alias("text_sha256"))
                    .groupBy("text_sha256")
                    .agg(F.max("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
-        known = self.table()
-        if known is not None:
-            new = new.join(known.select("text_sha256").hint("merge"), "text_sha256", "left_anti")
-        (new.repartition(self.buckets, "text_sha256").write.option("path", self.path)
+        known = self.table(docs.schema[key].dataType.simpleString())
+        new = new.join(known.select("text_sha256").hint("merge"), "text_sha256", "left_anti")
+        (new.repartition(self.buckets, "text_sha256").write
             .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256")
             .mode("append").saveAsTable(self.name))
         return self.spark.table(self.name)
@@ -79,8 +83,9 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, key: str = "doc_id", t
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    gone = exact_duplicates(docs, index, key, text).where(~F.col("kept")).select(F.col(key).alias("_gone"), F.col("text_sha256").alias("_digest"))
-    return docs.join(gone.distinct(), F.col(key).eqNullSafe(F.col("_gone")) & (digest(docs[text]) == F.col("_digest")), "left_anti")
+    gone = (exact_duplicates(docs, index, key, text).where(~F.col("kept"))
+            .select(F.col(key).alias("gone_key"), F.col("text_sha256").alias("gone_text")).distinct())
+    return docs.join(gone, docs[key].eqNullSafe(gone["gone_key"]) & (digest(docs[text]) == gone["gone_text"]), "left_anti")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

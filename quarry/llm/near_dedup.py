@@ -238,7 +238,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that stay, one document of each group, with all their columns."""
     gone = _grouped(docs, key, text, percent).where(~F.col("kept")).select(F.col(key).alias("_gone"), F.col("_source").alias("_text")).distinct()
-    return docs.join(gone, docs[key].eqNullSafe(F.col("_gone")) & (F.xxhash64(docs[text]) == F.col("_text")), "left_anti")
+    return docs.join(gone, docs[key].eqNullSafe(gone["_gone"]) & (F.xxhash64(docs[text]) == gone["_text"]), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
