@@ -34,7 +34,7 @@ def _range_key(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("double")
 
 
-def _bucket_expr(value: Column, bounds: list[float]) -> Column:
+def range_number(value: Column, bounds: list[float]) -> Column:
     """How many of the sorted bounds are at or below the value, by binary
     search; 0 for null."""
     if not bounds:
@@ -64,7 +64,7 @@ def row_index(df: DataFrame, order_by: list[str], by: list[str] | None = None,
     key = _range_key(df, first)
     raw = (df.select(key.alias("_key")).dropna().approxQuantile("_key", probs, 1.0 / (4 * n_buckets))
            if probs else [])
-    bucketed = df.withColumn("_bucket", _bucket_expr(key, sorted(set(raw))))
+    bucketed = df.withColumn("_bucket", range_number(key, sorted(set(raw))))
     counts = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)

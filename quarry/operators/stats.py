@@ -2,14 +2,14 @@
 kernel densities, target rates with bootstrap intervals, quantiles.
 
 Rows are first counted per (group, value), on both sides of the shuffle, so a
-large group costs as much as its distinct values. Exact quartiles follow from
-running counts in value order, which Spark sorts and spills to disk;
-``approx_quartiles`` reads groups without sorting them.
+large group costs as much as its distinct values. Exact quartiles sort only the
+ranges of values that they lie in; ``approx_quartiles`` sorts nothing.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,45 +18,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.operators.ordering import range_number
+from quarry.session import ensure_checkpoint_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
+#: Ranges of values for exact quartiles; no task sorts much more than one of them.
+VALUE_BUCKETS = 256
 
 
-def _value_counts(df: DataFrame, by: list[str], col: str) -> DataFrame:
-    """One row per group and distinct value: the value ``_v``, its count ``_c``,
-    the group's count ``n`` and its interpolated quartiles."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+def _same_group(a: DataFrame, b: DataFrame, keys: list[str]):
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+
+
+def value_counts(df: DataFrame, by: list[str], col: str) -> DataFrame:
+    """One row per group and distinct value: the value ``_v`` and its count ``_c``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return (df.where(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
+
+
+def quartiles(counts: DataFrame, by: list[str], n_buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """The group, its count ``n`` and its interpolated ``q1``, ``median`` and ``q3``.
+
+    Values are cut into ranges that hold about equally many of the rows of
+    ``counts``. Their sums tell in which range of a group a quartile lies, so only
+    those ranges are sorted, each by itself, however large a group is.
+    """
+    value = F.col("_v").cast("double")
+    bounds = counts.select(value.alias("_v")).approxQuantile("_v", [i / n_buckets for i in range(1, n_buckets)], 1 / (4 * n_buckets))
+    ranged = counts.withColumn("_range", range_number(value, sorted(set(bounds))))
+    sums = ranged.groupBy(*by, "_range").agg(F.sum("_c").alias("_in"))
     group = Window.partitionBy(*by)
-    ranked = counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.withColumn("n", F.sum("_c").over(group))
-    for name, share in zip(("q1", "median", "q3"), QUARTILES):
-        place = (F.col("n") - 1) * F.lit(share)
-        low = F.min(F.when(F.col("_upto") > F.floor(place), F.col("_v"))).over(group).cast("double")
-        high = F.min(F.when(F.col("_upto") > F.ceil(place), F.col("_v"))).over(group).cast("double")
-        ranked = ranked.withColumn(name, low + (high - low) * (place - F.floor(place)))
-    return ranked
+    before = F.sum("_in").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_in")
+    sums = sums.withColumns({"_before": before, "n": F.sum("_in").over(group)})
+    places = [(F.col("n") - 1) * F.lit(share) for share in QUARTILES]
+    inside = [(place >= F.col("_before")) & (place < F.col("_before") + F.col("_in")) for x in places for place in (F.floor(x), F.ceil(x))]
+    asked = broadcast_if_small(sums.where(reduce(lambda x, y: x | y, inside)))
+    chosen = ranged.join(asked, _same_group(ranged, asked, [*by, "_range"])).select(ranged["*"], "_before", "n")
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*by, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+
+    def at(place):
+        return F.min(F.when(F.col("_upto") > place, F.col("_v"))).cast("double")
+
+    return chosen.withColumn("_upto", upto).groupBy(*by, "n").agg(*(
+        (at(F.floor(x)) + (at(F.ceil(x)) - at(F.floor(x))) * (x - F.floor(x))).alias(name) for name, x in zip(("q1", "median", "q3"), places)))
 
 
 def group_describe(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of
     the non-null values per group."""
-    values = _value_counts(df, by, col)
-    group = Window.partitionBy(*by)
-    mean = F.sum(F.col("_v") * F.col("_c")).over(group) / F.col("n")
-    spread = F.sqrt(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) ** 2) / (F.col("n") - 1))
-    return (values.withColumn("mean", mean).groupBy(*by, "n", "mean", "q1", "median", "q3")
-                  .agg(F.when(F.col("n") > 1, spread).alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
-                  .select(*by, "n", "mean", "std", "min", "q1", "median", "q3", "max"))
+    found = quartiles(value_counts(df, by, col), by)
+    sums = df.where(F.col(col).isNotNull()).groupBy(*by).agg(
+        F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"), F.min(col).alias("min"), F.max(col).alias("max"))
+    return found.join(sums, _same_group(found, sums, by)).select(
+        *(found[k] for k in by), "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def box_stats(df: DataFrame, by: list[str], col: str) -> DataFrame:
     """Quartiles, whiskers at the most extreme values within 1.5 IQR of the
     box, and the number of values beyond them, per group. Rows without a
     group are left out."""
+    counts = value_counts(df.dropna(subset=by), by, col)
     iqr = F.col("q3") - F.col("q1")
     below = F.col("_v") < F.col("q1") - 1.5 * iqr
     above = F.col("_v") > F.col("q3") + 1.5 * iqr
-    return _value_counts(df.dropna(subset=by), by, col).groupBy(*by, "n", "q1", "median", "q3").agg(
+    return counts.join(broadcast_if_small(quartiles(counts, by)), by).groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(~below, F.col("_v"))).alias("low"),
         F.max(F.when(~above, F.col("_v"))).alias("high"),
         F.sum(F.when(below | above, F.col("_c")).otherwise(0)).alias("outliers"))

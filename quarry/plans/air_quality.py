@@ -126,15 +126,14 @@ def sheet_upsert_job(spark: SparkSession, data_dir: str, cutoff=None) -> DataFra
     rows = sheets(spark, data_dir)
     cutoff = cutoff if cutoff is not None else median_export_time(rows)
     out = new_output_dir(spark, "sheet_upsert")
-    table = f"{out}/readings"
-    streaming_sheets.write_table(long_readings(rows.where(F.col("exported_at") < F.lit(cutoff))), table)
+    table = ingest_sheets(rows.where(F.col("exported_at") < F.lit(cutoff)), out).table_path
     batch = rows.where(F.col("exported_at") >= F.lit(cutoff))
     counts = [streaming_sheets.upsert(spark, batch, table, f"{out}/staging", f"cutoff-{run}")
               for run in ("first", "replay")]
     spark.createDataFrame([(run, c.inserted, c.replaced, c.unchanged) for run, c in zip(("first", "replay"), counts)],
                           "run string, inserted bigint, replaced bigint, unchanged bigint") \
         .write.mode("overwrite").parquet(f"{out}/counts")
-    return streaming_sheets.read_table(spark, table)
+    return read_long_table(spark, table)
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ MEASURES = [
 DAY_FORMAT = "yyyy/MM/dd"
 
 LONG_COLUMNS = ["station", "measure", "ts", "raw", "value", "status", "exported_at"]
+#: Folders of the long table. Exports of one day touch few of them.
+PARTITIONS = ["measure", "day"]
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -90,6 +92,19 @@ def long_readings(sheets: DataFrame, measures: list[str] | None = None) -> DataF
                        "exported_at")
 
 
+def with_day(df: DataFrame) -> DataFrame:
+    """The UTC calendar day of ``ts`` as 'yyyy-MM-dd', from epoch seconds so
+    the partition does not depend on the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("int"))
+    return df.withColumn("day", day.cast("string"))
+
+
+def write_table(long: DataFrame, table_path: str) -> None:
+    """Write a long reading table from scratch."""
+    (with_day(long).repartition(*PARTITIONS).write.mode("overwrite")
+        .partitionBy(*PARTITIONS).parquet(table_path))
+
+
 @dataclass
 class IngestResult:
     table_path: str
@@ -97,13 +112,11 @@ class IngestResult:
 
 
 def ingest_sheets(sheets: DataFrame, out_dir: str) -> IngestResult:
-    """Write the long reading table, partitioned by measure, and a quarantine
-    table of rejected sheet rows. Rerunning over the same input rewrites the
+    """Write the long reading table and a quarantine table of rejected sheet rows. Rerunning over the same input rewrites the
     same rows, so the table is unchanged."""
     table_path = f"{out_dir}/readings"
     quarantine_path = f"{out_dir}/quarantine"
-    (long_readings(sheets).repartition("measure", "station")
-        .write.mode("overwrite").partitionBy("measure").parquet(table_path))
+    write_table(long_readings(sheets), table_path)
     quarantine_rows(sheets).write.mode("overwrite").parquet(quarantine_path)
     return IngestResult(table_path, quarantine_path)
 

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.sources.sheets import LONG_COLUMNS, long_readings, quarantine_rows
+from quarry.sources.sheets import LONG_COLUMNS, PARTITIONS, long_readings, quarantine_rows, with_day
 from quarry.sources.tables import SCHEMAS
 
 KEY = ["station", "measure", "ts"]
-PARTITIONS = ["measure", "day"]
 
 
 @dataclass
@@ -35,13 +34,6 @@ class UpsertCounts:
     unchanged: int
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    """The UTC calendar day of ``ts`` as 'yyyy-MM-dd', from epoch seconds so
-    the partition does not depend on the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("int"))
-    return df.withColumn("day", day.cast("string"))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -49,14 +41,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_table(long: DataFrame, table_path: str) -> None:
-    """Write a long reading table from scratch."""
-    (_with_day(long).repartition(*PARTITIONS).write.mode("overwrite")
-        .partitionBy(*PARTITIONS).parquet(table_path))
+def _mark(spark: SparkSession, path: str) -> None:
+    """Leaves a sign that a step is done."""
+    spark.range(0).write.mode("overwrite").parquet(path)
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LONG_COLUMNS)
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def merge(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -74,13 +68,14 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
     same batch id changes nothing, also after later batches. The merged rows are
     staged first and a marker closes the staging: a stop before the marker
     leaves the table untouched, one after it is made good from the staged copy.
-    Rejected sheet rows are written to a
-    quarantine folder in the batch's staging folder."""
+    The staged copy is removed once it is applied, if this call has made it.
+    Rejected sheet rows are written to a quarantine folder in the batch's staging folder."""
     staged = f"{staging_root}/{batch_id}"
     counts_path = f"{staged}/_counts"
+    mine = False  # whether this call has staged the rows
     if not path_exists(spark, f"{staged}/complete"):
         incoming = long_readings(batch_sheets)
-        incoming_days = _with_day(incoming).cache()
+        incoming_days = with_day(incoming).cache()
         if not path_exists(spark, table_path):
             old = spark.createDataFrame([], incoming_days.schema)
         else:
@@ -95,17 +90,20 @@ def upsert(spark: SparkSession, batch_sheets: DataFrame, table_path: str, stagin
                        & ~(F.col("raw").eqNullSafe(F.col("_old_raw"))
                            & F.col("exported_at").eqNullSafe(F.col("_old_at")))).alias("replaced"),
             F.count(F.lit(1)).alias("total"))
-        merged = _with_day(merge(old.select(*LONG_COLUMNS), incoming_days.select(*LONG_COLUMNS)))
+        merged = with_day(merge(old.select(*LONG_COLUMNS), incoming_days.select(*LONG_COLUMNS)))
         merged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(f"{staged}/merged")
         stats.write.mode("overwrite").parquet(counts_path)
         quarantine_rows(batch_sheets).write.mode("overwrite").parquet(f"{staged}/quarantine")
         incoming_days.unpersist()
-        spark.range(0).write.mode("overwrite").parquet(f"{staged}/complete")
+        _mark(spark, f"{staged}/complete")
+        mine = True
     if not path_exists(spark, f"{staged}/applied"):
-        merged = spark.read.schema(_with_day(long_readings(batch_sheets)).schema).parquet(f"{staged}/merged")
+        merged = spark.read.schema(with_day(long_readings(batch_sheets)).schema).parquet(f"{staged}/merged")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS).parquet(table_path))
-        spark.range(0).write.mode("overwrite").parquet(f"{staged}/applied")
+        _mark(spark, f"{staged}/applied")
+        if mine:
+            remove_tree(spark, f"{staged}/merged")
     c = spark.read.parquet(counts_path).first()
     return UpsertCounts(int(c["inserted"]), int(c["replaced"]), int(c["total"] - c["inserted"] - c["replaced"]))
 
@@ -122,7 +120,7 @@ def start_sheet_stream(spark: SparkSession, source_dir: str, table_path: str, ch
     """
     stream = (spark.readStream.schema(SCHEMAS["air_sheets"])
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    staging = f"{checkpoint.rstrip('/')}-staging"
+    staging = f"{checkpoint.rstrip('/')}/staging"  # goes with the batch numbers that it depends on
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():

@@ -88,9 +88,9 @@ def test_station_without_windows_loses_its_old_errors(spark, tmp_path):
             F.explode(F.array(F.lit("007"), F.lit("12"))).alias("station"), F.lit("PM2.5").alias("measure"),
             F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.lit("2018-10-02"))) + F.col("id") * 3600).alias("ts"),
             F.lit("1").alias("raw"), F.lit(1.0).alias("value"), F.lit("ok").alias("status"), F.to_timestamp(F.lit("2018-12-01")).alias("exported_at")))
-    from quarry.streaming import sheets
-    sheets.write_table(readings(48), f"{tmp_path}/full")
-    sheets.write_table(readings(48).where("station = '12'"), f"{tmp_path}/less")
+    from quarry.sources.sheets import write_table
+    write_table(readings(48), f"{tmp_path}/full")
+    write_table(readings(48).where("station = '12'"), f"{tmp_path}/less")
     stations = spark.createDataFrame([("007",), ("12",)], "station string")
     air_quality.refresh_station_errors(spark, f"{tmp_path}/full", f"{tmp_path}/errors", stations)
     assert {r.station for r in air_quality.read_errors(spark, f"{tmp_path}/errors").collect()} == {"007", "12"}

@@ -6,7 +6,7 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from quarry.models import classifiers
 from quarry.operators import encode, profile, split, stats
@@ -51,6 +51,16 @@ def test_group_statistics(spark):
     assert (boxes["a"].low, boxes["a"].high, boxes["a"].outliers) == (1.0, 3.0, 1)
 
 
+def test_quartiles_of_a_large_group_are_exact_and_spread(spark):
+    rows = spark.range(300_000).select(F.when(F.col("id") % 100 == 0, None).when(F.col("id") % 10 == 1, "small").otherwise("large").alias("g"),
+                                       (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / 1000).alias("v"))
+    counts = stats.value_counts(rows, ["g"], "v")
+    found = {r.g: (r.n, r.q1, r.median, r.q3) for r in stats.quartiles(counts, ["g"]).collect()}
+    values = rows.toPandas()
+    for name, group in ((None, values[values.g.isna()]), *values.groupby("g")):
+        assert found[name] == pytest.approx((len(group), *np.quantile(group.v, [0.25, 0.5, 0.75])))
+
+
 def test_counts_of_several_groupings(spark):
     df = spark.createDataFrame([("x", 1), ("x", None), ("y", 1)], "a string, b int")
     rows = profile.group_counts(df, [["a"], ["b", "a"]]).collect()
