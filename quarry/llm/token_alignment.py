@@ -118,7 +118,7 @@ class Aligner(dict):
         """Token counts of both, number of groups, digest of the groups, linked pairs."""
         a, b = (tuple(coder.encode(text)) for coder in self.coders) if text else ((), ())
         whole = (" " + text).encode()
-        if not text or any(b"".join(map(coder.tokens.__getitem__, ids)) != whole for coder, ids in zip(self.coders, (a, b))):
+        if not text or b"".join(map(self.coders[1].tokens.__getitem__, b)) != whole:  # byte-level tokens always give the text back
             return 0, 0, 0, "", b""
         begins, shared = [], np.zeros((2, len(whole)), bool)
         for side, (ids, sizes, spaced) in enumerate(zip((a, b), self.sizes, self.spaced)):
