@@ -3,8 +3,9 @@
 Known forms are assignments to secret-like names, access keys and long hex
 strings. Beyond these, a run of key characters is suspicious if a tokenizer
 needs many tokens for it: words and identifiers are made of long tokens, random
-strings of short ones. Digests and identifiers (UUIDs, addresses, plain numbers
-and words) are known to be harmless and left out first.
+strings of short ones. A run is measured part by part between its separators,
+so that a path of plain words does not hide the key behind it. Digests, UUIDs
+and numbers are known to be harmless by their form.
 """
 
 from __future__ import annotations
@@ -28,13 +29,17 @@ FORMS = [
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
 KINDS = [*(form[0] for form in FORMS), "random"]
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex; UUIDs; numbers; words and names joined from words.
-HARMLESS = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                      r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|[A-Z]?[a-z]+|[A-Z]+"
-                      r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[_/+=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}|(?=$)))+)", re.ASCII)
+KEY_CHARS = 20
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % KEY_CHARS)
+#: The parts of a run. Known forms: UUIDs, numbers, and MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 in hex.
+PART = re.compile(r"(?<![A-Za-z0-9])(?P<known>[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9]+"
+                  r"|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})(?![A-Za-z0-9])"
+                  r"|[A-Za-z0-9]+", re.IGNORECASE | re.ASCII)
+#: Too short to be measured: neither part of a name nor of a key by itself.
+SHORT = 3
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CHARS_PER_TOKEN = 2.2
-#: Splits nothing: a run is measured as a whole.
+#: Splits nothing: a part is measured as a whole.
 WHOLE = r"(?s).+"
 
 
@@ -43,18 +48,43 @@ def tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("runs", pat_str=WHOLE, mergeable_ranks=read_ranks(rank_file), special_tokens={})
 
 
+def random_strings(text: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> Iterator[tuple[int, int]]:
+    """(start, end) of every random string of KEY_CHARS or more, ordered.
+
+    It is a stretch of parts with few characters a token, and may have short parts
+    between them. Known forms and measured words end it; letters of one case are
+    taken for a word if there are fewer than KEY_CHARS of them.
+    """
+    for run in RUN.finditer(text):
+        start = end = None
+        for part in PART.finditer(text, run.start(), run.end()):
+            found, size = part.group(), part.end() - part.start()
+            if size <= SHORT and not part["known"]:
+                continue
+            if (part["known"] or size < KEY_CHARS and WORD.fullmatch(found)
+                    or size >= chars_per_token * len(encoding.encode_ordinary(found))):
+                if start is not None and end - start >= KEY_CHARS:
+                    yield start, end
+                start = None
+            else:
+                start, end = part.start() if start is None else start, part.end()
+        if start is not None and end - start >= KEY_CHARS:
+            yield start, end
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
     """(start, number of the kind in KINDS, end) of every secret, in code points,
-    ordered. Random strings inside a secret of a known form are not named again."""
-    found = [(m.start(), kind, m.end()) for kind, (_, pattern, group, least) in enumerate(FORMS)
-             for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
-    for m in RUN.finditer(text):
-        run = m.group()
-        if HARMLESS.fullmatch(run) or any(a < m.end() and m.start() < b for a, _, b in found):
-            continue
-        if len(run) < chars_per_token * len(encoding.encode_ordinary(run)):
-            found.append((m.start(), len(FORMS), m.end()))
-    return sorted(found)
+    ordered. Random strings that touch a secret of a known form are not named again."""
+    known = sorted((m.start(), kind, m.end()) for kind, (_, pattern, group, least) in enumerate(FORMS)
+                   for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least)
+    loose, passed, reach = [], 0, 0
+    for start, end in random_strings(text, encoding, chars_per_token):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach <= start:
+            loose.append((start, len(FORMS), end))
+    return sorted(known + loose)
 
 
 def secrets(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
