@@ -2,8 +2,9 @@
 
 Phrases are found where their words stand one after the other. Notices are
 found even if some words differ: a text block matches a template if it contains
-a given share of the template's distinct words. Template words are ordered by
-how many texts have them, rarest first. A matching block must share one of the
+a given share of the template's distinct words, and also the words that tell its
+license from others, one after the other. Template words are ordered by how many
+texts have them, rarest first. A matching block must share one of the
 first few words with its template (prefix filter), be large enough (length
 filter), and leave room for the rest after the shared word (positional filter);
 only what passes is compared in full.
@@ -17,24 +18,14 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.license_notices import NOTICES, Notice
 from quarry.llm.texts import load
 from quarry.session import ensure_checkpoint_dir
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Standard notices by license.
-TEMPLATES = {
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "mit-release": "Released under the MIT License",
-    "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "bsd-notice": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
 CONTAINMENT = 0.9
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SHORTEST_BLOCK = 16
 
 
 def words(text: Column) -> Column:
@@ -58,28 +49,33 @@ def _places(phrase: str) -> Column:
 
 
 def licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
-             templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+             notices: list[Notice] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """License phrases and notices of every row's whole text.
 
     One row per input row: the key, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their smallest and largest word position,
     else null), ``base_labels``, ``labels`` (with those of the templates) and
-    ``score``: the largest share of a template or phrase found. A null text has
+    ``score``: the largest share of a template or phrase found. A template is looked
+    for in blocks that start every ``stride`` words and are twice as long, where
+    ``stride`` is the power of two that holds the template. A null text has
     no words. Rows that repeat a key share their template labels; a null key is
     a key like others. An empty table gives no rows, other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sets = {label: sorted({w for w in re.split(SEPARATORS, notice.lower()) if w}) for label, notice in templates.items()}
-    vocabulary = sorted({w for own in sets.values() for w in own})
+    split_notices = [[w for w in re.split(SEPARATORS, notice.text.lower()) if w] for notice in notices]
+    vocabulary = sorted({w for own in split_notices for w in own})
     split = docs.select(F.col(key).alias("_key"), words(F.col(text)).alias("words"))
     counts = {r[0]: r[1] for r in split.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
               .groupBy("word").count().collect()}  # at most the words of the templates
-    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    ranked = {label: sorted(rank[w] for w in own) for label, own in sets.items()}
-    need = {label: math.ceil(containment * len(own)) for label, own in ranked.items()}
-    index = [(r, label, at, len(own), need[label], own) for label, own in ranked.items()
-             for at, r in enumerate(own[:len(own) - need[label] + 1])]
-    rarest = sorted({w for w, i in rank.items() if i in {x[0] for x in index}})
+    vocabulary.sort(key=lambda w: (counts.get(w, 0), w))
+    index = []
+    for notice, own in zip(notices, split_notices):
+        stride = max(SHORTEST_BLOCK, 1 << (len(own) - 1).bit_length())
+        own = [w for w in vocabulary if w in set(own)]
+        need = math.ceil(containment * len(own))
+        index += [(own[at], stride, notice.label, notice.telling, at, need, own) for at in range(len(own) - need + 1)]
+    rarest = [w for w in vocabulary if w in {entry[0] for entry in index}]
+    least = min(entry[5] for entry in index)
 
     places = {phrase: f"p{i}" for i, phrase in enumerate(phrases)}
     base = (split.withColumns({name: _places(phrase) for phrase, name in places.items()})
@@ -88,20 +84,26 @@ def licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases:
                         F.when(F.size(name) > 0, F.lit(phrases[phrase])) for phrase, name in places.items()))))).alias("base"),
                     F.when(F.arrays_overlap("words", F.array(*map(F.lit, rarest))), F.col("words")).alias("words")).checkpoint())
 
-    stride = max(map(len, (notice.split() for notice in templates.values()))) * 2
-    ranks = F.create_map(*(F.lit(x) for item in rank.items() for x in item))
-    block = F.slice("words", F.col("start"), 2 * stride)
-    blocks = (base.where("words IS NOT NULL")
-              .select("_key", "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(stride))).alias("start"))
-              .select("_key", F.array_sort(F.transform(F.array_intersect(block, F.array(*map(F.lit, vocabulary))), lambda w: ranks[w])).alias("block"))
-              .where(F.size("block") >= min(need.values())))
-    tokens = blocks.select("_key", "block", F.posexplode("block").alias("i", "token"))
-    notices = docs.sparkSession.createDataFrame(index, "token int, label string, j int, n int, need int, template array<int>")
-    room = 1 + F.least(F.size("block") - F.col("i") - 1, F.col("n") - F.col("j") - 1)
+    strides = sorted({entry[1] for entry in index})
+
+    def pieces(stride: int) -> Column:
+        """The blocks of one size that have a word which templates can be found by."""
+        def piece(at: Column) -> Column:
+            return F.slice("words", at, 2 * stride)
+        starts = F.filter(F.sequence(F.lit(1), F.size("words"), F.lit(stride)), lambda at: F.arrays_overlap(piece(at), F.array(*map(F.lit, rarest))))
+        return F.transform(starts, lambda at: F.struct(F.lit(stride).alias("stride"), piece(at).alias("piece")))
+
+    # An intersection keeps the order of its first array, so the words of a block come rarest first.
+    blocks = (base.where("words IS NOT NULL").select("_key", F.inline(F.concat(*map(pieces, strides))))
+              .select("_key", "stride", F.array_join("piece", " ").alias("piece"), F.array_intersect(F.array(*map(F.lit, vocabulary)), "piece").alias("block"))
+              .where(F.size("block") >= least))
+    tokens = blocks.select("*", F.posexplode("block").alias("i", "token"))
+    templates = docs.sparkSession.createDataFrame(index, "token string, stride int, label string, telling string, j int, need int, template array<string>")
+    room = 1 + F.least(F.size("block") - F.col("i") - 1, F.size("template") - F.col("j") - 1)
     common = F.size(F.array_intersect("block", "template"))
-    found = (tokens.join(F.broadcast(notices), "token").where((F.size("block") >= F.col("need")) & (room >= F.col("need")))
-             .where(common >= F.col("need")).groupBy("_key")
-             .agg(F.collect_set("label").alias("found"), F.max(common / F.col("n")).alias("share")))
+    found = (tokens.join(F.broadcast(templates), ["token", "stride"]).where((F.size("block") >= F.col("need")) & (room >= F.col("need")))
+             .where(common >= F.col("need")).where(F.regexp_like("piece", F.concat(F.lit(r"\b(?:"), "telling", F.lit(r")\b")))).groupBy("_key")
+             .agg(F.collect_set("label").alias("found"), F.max(common / F.size("template")).alias("share")))
 
     joined = base.drop("words").withColumnRenamed("_key", key).join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
     return joined.select(
