@@ -4,27 +4,29 @@ per document, feed a logistic model. Word order is ignored.
 Each word's vector has one supervised coordinate, its smoothed log-count
 ratio between the positive and negative training documents (one Spark
 aggregation), and ``dim - 1`` distributional coordinates learned by MLlib's
-Word2Vec. Word vectors form a vocabulary-sized table, broadcast if small;
-document vectors are averaged by a JVM-side ``Summarizer.mean`` per
-document, so nothing but the vocabulary leaves the executors.
+Word2Vec. Word vectors form a vocabulary-sized table. If it is small, every
+row averages the vectors of its own words and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
+from quarry.operators.text_features import known_places
 
 BROADCAST_WORDS = 200_000
-"""Word-vector tables are broadcast up to this many words."""
+"""Word-vector tables are sent to all tasks up to this many words."""
 
 
 @dataclass
@@ -55,13 +57,36 @@ def word_vectors(train: DataFrame, tokens: str, label: str, dim: int = 32, seed:
 
 
 def document_vectors(df: DataFrame, id_col: str, tokens: str, vectors: DataFrame, dim: int) -> DataFrame:
-    """Mean word vector of each document's known words (zeros if none)."""
-    table = broadcast_if_small(vectors.select("word", array_to_vector("vec").alias("wv")), BROADCAST_WORDS)
+    """Mean word vector of each document's known words (zeros if none). Up to
+    BROADCAST_WORDS vectors are looked up inside the rows, more are joined."""
+    if vectors.limit(BROADCAST_WORDS + 1).count() <= BROADCAST_WORDS:
+        return df.withColumn("docvec", array_to_vector(_means_in_rows(tokens, vectors, dim)))
+    table = vectors.select("word", array_to_vector("vec").alias("wv"))
     occ = df.select(id_col, F.explode(tokens).alias("word")).join(table, on="word")
     means = occ.groupBy(id_col).agg(Summarizer.mean(F.col("wv")).alias("_m"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     return (df.join(means, on=id_col, how="left")
-              .withColumn("docvec", array_to_vector(F.coalesce(vector_to_array("_m"), zeros))).drop("_m"))
+              .withColumn("docvec", array_to_vector(F.when(F.col("_m").isNotNull(), vector_to_array("_m")).otherwise(zeros))).drop("_m"))
+
+
+def _means_in_rows(tokens: str, vectors: DataFrame, dim: int) -> Column:
+    rows = vectors.select("word", "vec").toArrow()
+    table = vectors.sparkSession.sparkContext.broadcast((
+        rows["word"].to_pylist(), np.array(rows["vec"].to_pylist(), np.float64).reshape(-1, dim)))
+
+    @F.arrow_udf("array<double>")
+    def mean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, values = pa.array(table.value[0], pa.string()), table.value[1]
+        for lists in batches:
+            places, starts = known_places(lists, known)
+            counts = np.diff(starts)
+            sums = np.zeros((len(lists), dim))
+            if len(places):
+                sums[counts > 0] = np.add.reduceat(values[places], starts[:-1][counts > 0])
+            means = sums / np.maximum(counts, 1)[:, None]
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * dim, pa.int32()), pa.array(means.ravel()))
+
+    return mean(F.col(tokens))
 
 
 def fit(train: DataFrame, id_col: str, tokens: str, label: str, dim: int = 32, seed: int = 1) -> BagOfVectorsModel:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.models import embedding
 from quarry.operators import text_features
 from quarry.plans import reviews as rv
 from tests.oracle import assert_matches
@@ -31,6 +32,16 @@ def test_word_index_and_sequences_small_case(spark):
     assert seq.seq == [0, 0, 1, 2, 1] and seq.n_ids == 3
 
 
+def test_word_vectors_are_averaged_alike_inside_rows_and_by_a_join(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, None), (3, []), (4, ["?"]), (5, ["?", "b"])], "review_id long, words array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [4.0, -1.0])], "word string, vec array<double>")
+    expected = {1: [2.0, 1.0], 2: [0.0, 0.0], 3: [0.0, 0.0], 4: [0.0, 0.0], 5: [4.0, -1.0]}
+    for limit in (2, 1):
+        monkeypatch.setattr(embedding, "BROADCAST_WORDS", limit)
+        got = embedding.document_vectors(docs, "review_id", "words", vectors, 2).collect()
+        assert {r.review_id: r.docvec.toArray().tolist() for r in got} == expected
+
+
 def test_balanced_split_properties(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     out = rv.review_balanced_split(spark, data_dir).toPandas()
