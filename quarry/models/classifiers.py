@@ -61,20 +61,6 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("x")).withColumn("label_d", F.col("label").cast("double"))
 
 
-def _fold_accuracy_mllib(data: DataFrame, folds: list[int], make: Callable[[], object],
-                         workers: int = 4) -> list[tuple[int, float]]:
-    vec = _vectors(data)
-
-    def one(f: int):
-        model = make().fit(vec.where(F.col("fold") != f))
-        acc = (model.transform(vec.where(F.col("fold") == f))
-               .agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0])
-        return f, float(acc)
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(one, folds))
-
-
 def sgd_logistic_fit(train: DataFrame, dim: int, rounds: int = 4, passes: int = 5, rate: float = 0.2,
                      alpha: float = 1e-4, batch: int = 8, shard_rows: int = 4096, seed: int = 0) -> np.ndarray:
     """Logistic regression by mini-batch descent. Rows are dealt into shards of
@@ -165,23 +151,6 @@ def rff(df: DataFrame, dim: int, n_features: int = 300, gamma: float | None = No
     return df.mapInPandas(run, schema)
 
 
-def fold_accuracies(data: DataFrame, family: str, folds: list[int], dim: int) -> list[tuple[int, float]]:
-    """Accuracy per held-out fold for one family. ``data`` has pid, x,
-    label and fold."""
-    if family in ("gaussian_nb", "linear_discriminant", "quadratic_discriminant"):
-        scores = generative.fold_scores(data, "x", "label", "fold", dim, folds)
-        return sorted((r["fold"], float(r["accuracy"])) for r in scores.where(F.col("model") == family).collect())
-    if family == "knn_20":
-        return _fold_accuracy_knn(data, folds, 20)
-    if family == "sgd_logistic":
-        return _fold_accuracy_sgd(data, folds, dim)
-    if family == "kernel_svm":
-        mapped = rff(data, dim).cache()
-        return _fold_accuracy_mllib(mapped, folds, lambda: LinearSVC(featuresCol="features", labelCol="label_d",
-                                                                     regParam=0.01, maxIter=100))
-    return _fold_accuracy_mllib(data, folds, lambda: mllib_estimator(family, dim))
-
-
 GAUSSIAN = ("gaussian_nb", "linear_discriminant", "quadratic_discriminant")
 
 

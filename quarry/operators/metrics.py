@@ -95,13 +95,6 @@ def binary_f1(df: DataFrame, label: str, pred: str, by: list[str] | None = None)
     return df.groupBy(*by).agg(_safe_div(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
-def regression_error(df: DataFrame, y: str, pred: str, by: list[str] | None = None) -> DataFrame:
-    by = by or []
-    e = F.col(y) - F.col(pred)
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"),
-                               F.avg(F.abs(e)).alias("mae"))
-
-
 def log_loss_terms(label: Column, prob: Column, eps: float = EPS) -> Column:
     """Per-row binary cross-entropy with the probability clipped to [eps, 1 - eps]."""
     p = F.least(F.greatest(prob, F.lit(eps)), F.lit(1 - eps))
@@ -125,18 +118,3 @@ def hard_vote(preds: list[Column]) -> tuple[Column, Column]:
     on a strict majority, so ties go to 0."""
     votes = reduce(lambda a, b: a + b, [p.cast("int") for p in preds])
     return votes.cast("int"), F.when(votes * 2 > len(preds), F.lit(1)).otherwise(F.lit(0))
-
-
-def class_vote(preds: list[Column], classes: list[int]) -> Column:
-    """Most common class among predictions; ties go to the lowest class."""
-    best = None
-    best_count = None
-    for c in sorted(classes):
-        cnt = reduce(lambda a, b: a + b, [F.when(p == c, 1).otherwise(0) for p in preds])
-        if best is None:
-            best, best_count = F.lit(c), cnt
-        else:
-            better = cnt > best_count
-            best = F.when(better, F.lit(c)).otherwise(best)
-            best_count = F.greatest(cnt, best_count)
-    return best
