@@ -21,7 +21,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.models import generative, knn
@@ -110,21 +110,18 @@ def _fold_accuracy_sgd(data: DataFrame, folds: list[int], dim: int) -> list[tupl
     return out
 
 
-def knn_fold_predictions(data: DataFrame, folds: list[int], max_k: int, classes: list[int]) -> DataFrame:
+def knn_fold_predictions(data: DataFrame, max_k: int) -> DataFrame:
     """For every row of every held-out fold, its max_k nearest training
-    rows (other folds), from one blocked neighbour pass per fold group."""
-    per_group = knn.block_neighbours(data, data, max_k, "pid", "x", "label", group_col="fold",
-                                     exclude_self=True)
-    folds_of = data.select(F.col("pid").alias("query_id"), F.col("fold").alias("held_out"))
-    cand = per_group.join(folds_of, on="query_id").where(F.col("group") != F.col("held_out"))
-    w = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= max_k)
-
-
-def _fold_accuracy_knn(data: DataFrame, folds: list[int], k: int) -> list[tuple[int, float]]:
-    nb = knn_fold_predictions(data, folds, k, [0, 1])
-    votes = knn.vote_curve(nb, k, [0, 1], keys=["query_id", "held_out"]).where(F.col("k") == k)
-    truth = data.select(F.col("pid").alias("query_id"), "label")
+    rows (other folds)."""
+    near = knn.block_neighbours(data, data, max_k, "pid", "x", "label", group_col="fold")
+    return near.join(data.select(F.col("pid").alias("query_id"), F.col("fold").alias("held_out")), on="query_id")
+
+
+def _fold_accuracy_knn(data: DataFrame, k: int) -> list[tuple[int, float]]:
+    lists = knn.neighbour_lists(data, data, k, "pid", "x", "label", "fold", groups="other")
+    labels = lists.select("query_id", F.transform("near", lambda x: x["label"]).alias("labels"))
+    votes = knn.vote_curve(labels, k, [0, 1]).where(F.col("k") == k)
+    truth = data.select(F.col("pid").alias("query_id"), "label", F.col("fold").alias("held_out"))
     rows = (votes.join(truth, on="query_id").groupBy("held_out")
             .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).collect())
     return sorted((r["held_out"], float(r["a"])) for r in rows)
@@ -190,7 +187,7 @@ def leaderboard(data: DataFrame, folds: list[int], dim: int, families: list[str]
         for fam, acc in pool.map(run, jobs):
             accs.setdefault(fam, []).append(acc)
     if "knn_20" in families:
-        accs["knn_20"] = [a for _, a in _fold_accuracy_knn(data, folds, 20)]
+        accs["knn_20"] = [a for _, a in _fold_accuracy_knn(data, 20)]
     if "sgd_logistic" in families:
         accs["sgd_logistic"] = [a for _, a in _fold_accuracy_sgd(data, folds, dim)]
     rows = []
