@@ -109,3 +109,14 @@ def test_death_job_beats_test_majority(spark, data_root):
     acc = (cells[(0, 0)] + cells[(1, 1)]) / total
     died = (cells[(1, 0)] + cells[(1, 1)]) / total
     assert acc >= max(died, 1 - died) + 0.03, (acc, died)
+
+
+def test_long_trees_route_and_count_rows(spark):
+    """A tree with one leaf per value, far deeper than an expression could nest."""
+    depth = 1500
+    nodes = [tree.Node(2 * i, 2 * i - 2 if i else None, i, 0, float(i), 2 * i + 1, 2 * i + 2) for i in range(depth)]
+    nodes += [tree.Node(2 * i + 1, 2 * i, i + 1, None, None, None, None) for i in range(depth)]
+    nodes.append(tree.Node(2 * depth, 2 * depth - 2, depth, None, None, None, None))
+    df = spark.createDataFrame([(0, 1), (7, 0), (7, 1), (5000, 1)], "x int, y int")
+    counts = tree.node_counts(df, nodes, ["x"], "y")
+    assert counts[0] == (4, 3) and counts[1] == (1, 1) and counts[15] == (2, 1) and counts[2 * depth] == (1, 1)
