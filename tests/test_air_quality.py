@@ -125,7 +125,7 @@ def test_forest_beats_mean_forecast(spark, data_root):
     assert forest and all(r.mse <= 1.1 * base[r.station] for r in forest)
 
 
-def _series(rows) -> dict:
+def _by_station(rows) -> dict:
     found = {}
     for r in sorted(rows, key=lambda r: r.ts):
         found.setdefault(r.station, {})[r.ts] = r.value
@@ -147,7 +147,7 @@ def test_day_ahead_equals_plain_loop(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     coefficients = {r.station: r for r in aq.pm25_least_squares(spark, data_dir).collect()}
     expected = {}
-    for station, values in _series(aq.pm25_repair_halving(spark, data_dir).collect()).items():
+    for station, values in _by_station(aq.pm25_repair_halving(spark, data_dir).collect()).items():
         ends = [t for t in values if all(values.get(t - k * HOUR) is not None for k in range(6))]
         if ends and station in coefficients:
             last = max(ends)
@@ -162,7 +162,7 @@ def test_backtest_equals_plain_loop(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     coefficients = {r.station: r for r in aq.pm25_least_squares(spark, data_dir).collect()}
     errors = {}
-    for station, values in _series(aq.pm25_hourly(spark, data_dir).collect()).items():
+    for station, values in _by_station(aq.pm25_hourly(spark, data_dir).collect()).items():
         for t in values:
             lags = [values.get(t - k * HOUR) for k in range(5, -1, -1)]
             if station in coefficients and t >= dt.datetime(2018, 12, 1) and None not in lags:
