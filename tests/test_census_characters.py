@@ -120,3 +120,11 @@ def test_long_trees_route_and_count_rows(spark):
     df = spark.createDataFrame([(0, 1), (7, 0), (7, 1), (5000, 1)], "x int, y int")
     counts = tree.node_counts(df, nodes, ["x"], "y")
     assert counts[0] == (4, 3) and counts[1] == (1, 1) and counts[15] == (2, 1) and counts[2 * depth] == (1, 1)
+
+
+def test_death_job_fits_the_winner_once(spark, data_root, monkeypatch):
+    fits = []
+    fit = tree.fit_restricted
+    monkeypatch.setattr(tree, "fit_restricted", lambda *a, **k: fits.append(a) or fit(*a, **k))
+    assert characters.character_death_job(spark, f"{data_root}/sf0.01").count() == 4
+    assert len(fits) == 1
