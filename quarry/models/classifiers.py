@@ -110,20 +110,11 @@ def _fold_accuracy_sgd(data: DataFrame, folds: list[int], dim: int) -> list[tupl
     return out
 
 
-def knn_fold_predictions(data: DataFrame, max_k: int) -> DataFrame:
-    """For every row of every held-out fold, its max_k nearest training
-    rows (other folds)."""
-    near = knn.block_neighbours(data, data, max_k, "pid", "x", "label", group_col="fold")
-    return near.join(data.select(F.col("pid").alias("query_id"), F.col("fold").alias("held_out")), on="query_id")
-
-
 def _fold_accuracy_knn(data: DataFrame, k: int) -> list[tuple[int, float]]:
     lists = knn.neighbour_lists(data, data, k, "pid", "x", "label", "fold", groups="other")
-    labels = lists.select("query_id", F.transform("near", lambda x: x["label"]).alias("labels"))
-    votes = knn.vote_curve(labels, k, [0, 1]).where(F.col("k") == k)
-    truth = data.select(F.col("pid").alias("query_id"), "label", F.col("fold").alias("held_out"))
-    rows = (votes.join(truth, on="query_id").groupBy("held_out")
-            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).collect())
+    labels = lists.select("label", F.col("group").alias("held_out"), F.col("near.label").alias("labels"))
+    votes = knn.vote_curve(labels, k, [0, 1], keys=["label", "held_out"]).where(F.col("k") == k)
+    rows = votes.groupBy("held_out").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).collect()
     return sorted((r["held_out"], float(r["a"])) for r in rows)
 
 
