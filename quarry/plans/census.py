@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.models.selection import assemble, fold_accuracy, fold_predictions
+from quarry.models.selection import assemble, fold_accuracy, fold_predictions, spread
 from quarry.operators import encode, profile, split
 from quarry.session import new_output_dir
 from quarry.sources.tables import read_table
@@ -49,7 +49,7 @@ def income_cv_job(spark: SparkSession, data_dir: str, k: int = FOLDS, num_trees:
     encoded = encode.label_encode(df, ENCODED)
     features = [c for c in NUMERIC + ENCODED if c != "income"]
     folded = split.kfold_floor(encoded, "respondent_id", k)
-    data = assemble(folded, features).select("features", F.col("income").alias("label"), "fold").cache()
+    data = spread(assemble(folded, features).select("features", F.col("income").alias("label"), "fold"))
 
     def fit(train):
         return RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=num_trees,
