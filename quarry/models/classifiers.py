@@ -1,10 +1,10 @@
 """Fifteen classifier families behind one fold-scoring interface.
 
 Every family is trained by a distributed fit: MLlib estimators, the
-moment-based Gaussian models, blocked nearest neighbours, mini-batch
-gradient descent on shards averaged by Spark, and random
-Fourier features for the radial kernel. Input is a table with ``x``
-(array<double> features), ``label`` (0/1) and a fold column; output is
+moment-based Gaussian models, blocked nearest neighbours, and mini-batch
+gradient descent on shards averaged by Spark, also for the network and, on
+random Fourier features, for the radial kernel. Input is a table with ``pid``,
+``x`` (array<double> features), ``label`` (0/1) and a fold column; output is
 accuracy per held-out fold.
 """
 
@@ -16,22 +16,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.models import generative, knn
+from quarry.models import generative, knn, networks, selection
 
 FAMILIES = ["linear_svm", "quadratic_discriminant", "decision_tree", "gaussian_nb", "random_forest",
             "extra_trees", "gradient_boosting", "mlp", "knn_20", "logistic_regression",
             "linear_discriminant", "bagging", "sgd_logistic", "kernel_svm", "linear_kernel_svm"]
+KERNEL_FEATURES = 300
 
 
-def mllib_estimator(name: str, dim: int, seed: int = 2, **params):
+def mllib_estimator(name: str, seed: int = 2, **params):
     """MLlib estimator for a family name, reading ``features``/``label``."""
     common = {"featuresCol": "features", "labelCol": "label_d"}
     if name == "decision_tree":
@@ -46,14 +45,6 @@ def mllib_estimator(name: str, dim: int, seed: int = 2, **params):
                                                     "featureSubsetStrategy": "all", **params}, **common)
     if name == "gradient_boosting":
         return GBTClassifier(seed=seed, **{"maxIter": 50, "maxDepth": 3, **params}, **common)
-    if name == "mlp":
-        return MultilayerPerceptronClassifier(seed=seed, layers=[dim, 16, 2], maxIter=200, **common)
-    if name == "logistic_regression":
-        return LogisticRegression(maxIter=100, regParam=params.get("regParam", 0.01), **common)
-    if name == "linear_svm":
-        return LinearSVC(maxIter=100, regParam=0.01, **common)
-    if name == "linear_kernel_svm":
-        return LinearSVC(maxIter=100, regParam=0.1, standardization=False, **common)
     raise KeyError(name)
 
 
@@ -96,18 +87,13 @@ def sgd_logistic_fit(train: DataFrame, dim: int, rounds: int = 4, passes: int =
     return w
 
 
-def _fold_accuracy_sgd(data: DataFrame, folds: list[int], dim: int) -> list[tuple[int, float]]:
-    out = []
-    for f in folds:
-        w = sgd_logistic_fit(data.where(F.col("fold") != f), dim)
-        z = F.lit(float(w[0])) + F.aggregate(
-            F.zip_with("x", F.array(*[F.lit(float(v)) for v in w[1:]]), lambda a, b: a * b),
-            F.lit(0.0), lambda acc, v: acc + v)
-        pred = F.when(z >= 0, 1).otherwise(0)
-        acc = (data.where(F.col("fold") == f)
-               .agg(F.avg((pred == F.col("label")).cast("double"))).first()[0])
-        out.append((f, float(acc)))
-    return out
+def _accuracy_sgd(data: DataFrame, fold: int, dim: int) -> float:
+    w = sgd_logistic_fit(data.where(F.col("fold") != fold), dim)
+    z = F.lit(float(w[0])) + F.aggregate(
+        F.zip_with("x", F.array(*[F.lit(float(v)) for v in w[1:]]), lambda a, b: a * b),
+        F.lit(0.0), lambda acc, v: acc + v)
+    pred = F.when(z >= 0, 1).otherwise(0)
+    return float(data.where(F.col("fold") == fold).agg(F.avg((pred == F.col("label")).cast("double"))).first()[0])
 
 
 def _fold_accuracy_knn(data: DataFrame, k: int) -> list[tuple[int, float]]:
@@ -118,69 +104,68 @@ def _fold_accuracy_knn(data: DataFrame, k: int) -> list[tuple[int, float]]:
     return sorted((r["held_out"], float(r["a"])) for r in rows)
 
 
-def rff(df: DataFrame, dim: int, n_features: int = 300, gamma: float | None = None, seed: int = 5) -> DataFrame:
-    """Replace ``x`` by random Fourier features of a radial kernel."""
-    gamma = gamma if gamma is not None else 1.0 / dim
+def random_fourier_features(dim: int, n_features: int, gamma: float, seed: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Seeded random Fourier features sqrt(2) cos(W x + b) of unit variance, whose
+    mean product approximates a radial kernel exp(-gamma |x - y|^2)."""
     rng = np.random.default_rng(seed)
-    wm = rng.normal(0.0, math.sqrt(2 * gamma), size=(dim, n_features))
-    bv = rng.uniform(0, 2 * math.pi, size=n_features)
-    shared = df.sparkSession.sparkContext.broadcast((wm, bv))
-    schema = df.schema
+    w = rng.normal(0.0, math.sqrt(2 * gamma), size=(dim, n_features))
+    b = rng.uniform(0, 2 * math.pi, size=n_features)
+    return lambda x: math.sqrt(2) * np.cos(x @ w + b)
 
-    def run(batches):
-        w, b = shared.value
-        scale = math.sqrt(2.0 / w.shape[1])
-        for pdf in batches:
-            if not pdf.empty:
-                x = np.stack(pdf["x"].to_numpy()).astype(float)
-                pdf["x"] = list(scale * np.cos(x @ w + b))
-            yield pdf
 
-    return df.mapInPandas(run, schema)
+def _fold_accuracy_descent(packed: DataFrame, folds: list[int], dim: int, family: str) -> list[float]:
+    """Fold accuracies of a family in DESCENT. The models of all folds descend side by side on the same packed rows."""
+    hidden, options = DESCENT[family]
+    prepare, width = None, dim
+    if family == "kernel_svm":
+        prepare, width = random_fourier_features(dim, KERNEL_FEATURES, 1.0 / dim, seed=5), KERNEL_FEATURES
+    models = [networks.Model(hidden, "fold", f) for f in folds]
+    weights = networks.train(packed, models, width, 2, prepare=prepare, **options)
+    return [test for _, test in networks.accuracies(packed, models, weights, 2, prepare)]
 
 
 GAUSSIAN = ("gaussian_nb", "linear_discriminant", "quadratic_discriminant")
+DESCENT = {"mlp": ((16,), {}), "logistic_regression": ((), {"penalty": 0.02}),
+           "linear_svm": ((), {"penalty": 0.01, "margin": True}), "linear_kernel_svm": ((), {"penalty": 0.1, "margin": True}),
+           "kernel_svm": ((), {"penalty": 0.01, "margin": True})}
+"""Hidden layers and training options. The logistic penalty counts for half, as each of the two classes has weights."""
 
 
 def leaderboard(data: DataFrame, folds: list[int], dim: int, families: list[str] = FAMILIES,
                 workers: int = 8) -> DataFrame:
     """Mean and population deviation of fold accuracy per family, best first.
 
-    The three Gaussian families share one moment pass; every MLlib fit of
-    every family and fold goes through one pool of driver threads so the
-    small jobs overlap on the cluster."""
+    The three Gaussian families share one moment pass. The other fits of every
+    family go through one pool of driver threads, so the small jobs overlap on
+    the cluster. Trees are fitted fold by fold on rows that are dealt evenly
+    over the cores; families in DESCENT train the models of all folds at once."""
     spark = data.sparkSession
     accs: dict[str, list[float]] = {}
     if any(f in GAUSSIAN for f in families):
         scores = generative.fold_scores(data, "x", "label", "fold", dim, folds).collect()
         for r in scores:
             accs.setdefault(r["model"], []).append(float(r["accuracy"]))
-    vec = _vectors(data).cache()
-    mapped = _vectors(rff(data, dim)).cache() if "kernel_svm" in families else None
-    jobs = []
-    for fam in families:
-        if fam in GAUSSIAN or fam in ("knn_20", "sgd_logistic"):
-            continue
-        for f in folds:
-            jobs.append((fam, f))
+    vec = selection.spread(_vectors(data))
+    packed = networks.shards(data, "pid", "x", "label", ["fold"]) if any(f in DESCENT for f in families) else None
 
-    def run(job):
+    def run(job: tuple[str, int | None]) -> list[float]:
         fam, f = job
-        src = mapped if fam == "kernel_svm" else vec
-        est = (LinearSVC(featuresCol="features", labelCol="label_d", regParam=0.01, maxIter=100)
-               if fam == "kernel_svm" else mllib_estimator(fam, dim))
-        model = est.fit(src.where(F.col("fold") != f))
-        acc = (model.transform(src.where(F.col("fold") == f))
-               .agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0])
-        return fam, float(acc)
-
+        if fam == "knn_20":
+            return [a for _, a in _fold_accuracy_knn(data, 20)]
+        if fam in DESCENT:
+            return _fold_accuracy_descent(packed, folds, dim, fam)
+        if fam == "sgd_logistic":
+            return [_accuracy_sgd(vec, f, dim)]
+        model = mllib_estimator(fam).fit(vec.where(F.col("fold") != f))
+        return [float(model.transform(vec.where(F.col("fold") == f))
+                      .agg(F.avg((F.col("prediction") == F.col("label_d")).cast("double"))).first()[0])]
+
+    jobs = [(fam, f) for fam in families if fam not in GAUSSIAN
+            for f in ([None] if fam in DESCENT or fam == "knn_20" else folds)]
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for fam, acc in pool.map(run, jobs):
-            accs.setdefault(fam, []).append(acc)
-    if "knn_20" in families:
-        accs["knn_20"] = [a for _, a in _fold_accuracy_knn(data, 20)]
-    if "sgd_logistic" in families:
-        accs["sgd_logistic"] = [a for _, a in _fold_accuracy_sgd(data, folds, dim)]
+        for (fam, _), found in zip(jobs, pool.map(run, jobs)):
+            accs.setdefault(fam, []).extend(found)
+    vec.unpersist()
     rows = []
     for fam in families:
         a = np.array(accs[fam])

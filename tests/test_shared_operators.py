@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.models import classifiers
+from quarry.models import classifiers, networks
 from quarry.operators import encode, profile, split, stats
 from quarry.operators.ordering import row_index
 from quarry.plans import passenger_models
@@ -82,6 +82,25 @@ def test_every_classifier_family_learns(two_classes):
     assert min(board.values()) > 0.8, board
 
 
+def test_leaderboard_uses_all_cores(two_classes, monkeypatch):
+    """Folds are trained together where a family allows it; otherwise each fit gets rows that are dealt over the cores."""
+    together, parts, train, estimator = [], [], networks.train, classifiers.mllib_estimator
+
+    class Watched:
+        def __init__(self, name):
+            self.name = name
+
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return estimator(self.name).fit(rows)
+
+    monkeypatch.setattr(networks, "train", lambda packed, models, *more, **named: together.append(len(models)) or train(packed, models, *more, **named))
+    monkeypatch.setattr(classifiers, "mllib_estimator", lambda name, *_: Watched(name))
+    board = classifiers.leaderboard(two_classes.coalesce(1), [0, 1], 4, ["linear_svm", "decision_tree"])
+    assert min(r.mean_accuracy for r in board.collect()) > 0.8
+    assert together == [2] and parts == [two_classes.sparkSession.sparkContext.defaultParallelism] * 2
+
+
 def test_descent_does_not_depend_on_partitions(two_classes):
     few, many = (classifiers.sgd_logistic_fit(two_classes.repartition(n), 4, shard_rows=100) for n in (2, 8))
     assert few == pytest.approx(many)
